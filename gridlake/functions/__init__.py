@@ -2,7 +2,7 @@
 
 from gridlake.functions.text import digits_to_hash, norm_key, norm_lower
 from gridlake.functions.time import (
-    EPOCH_NTZ,
+    epoch_ntz,
     epoch_millis_to_ntz,
     epoch_seconds,
     epoch_to_time,
@@ -13,7 +13,7 @@ from gridlake.functions.time import (
 )
 
 __all__ = [
-    "EPOCH_NTZ",
+    "epoch_ntz",
     "digits_to_hash",
     "epoch_millis_to_ntz",
     "epoch_seconds",

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Wall clock of the Unix epoch, as a zone-less timestamp.
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch_ntz() -> Column:
+    """Wall clock of the Unix epoch, as a zone-less timestamp."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 # Epoch seconds of 0001-01-01 00:00:00 UTC and 9999-12-31 23:59:59 UTC: the
 # range a Spark timestamp can hold. Values outside become null.
@@ -60,7 +61,7 @@ def epoch_to_time(c: str | Column, unit: str, tz: str | Column = "UTC") -> Colum
     secs = epoch_seconds(c, unit)
     utc = F.when(
         secs.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND),
-        F.timestamp_add("SECOND", secs, EPOCH_NTZ),
+        F.timestamp_add("SECOND", secs, epoch_ntz()),
     )
     return local_time(utc, tz)
 
@@ -78,7 +79,7 @@ def epoch_millis_to_ntz(c: str | Column) -> Column:
     """Exact UTC wall clock (millisecond resolution) of an epoch-millisecond number."""
     n = _col(c).try_cast("bigint")
     ok = n.between(MIN_EPOCH_SECOND * 1000, MAX_EPOCH_SECOND * 1000 + 999)
-    return F.when(ok, F.timestamp_add("MILLISECOND", n, EPOCH_NTZ))
+    return F.when(ok, F.timestamp_add("MILLISECOND", n, epoch_ntz()))
 
 
 def year_month_columns(c: str | Column, unit: str, tz: str | Column = "UTC") -> dict[str, Column]:

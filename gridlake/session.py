@@ -29,3 +29,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
+
+
+def scratch_path(spark: SparkSession, tag: str) -> str:
+    """A fresh output folder under the shared checkpoint folder, for jobs given no target."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/gridlake-{tag}-{uuid.uuid4().hex[:12]}"

@@ -20,3 +20,19 @@ def scan_table(spark: SparkSession, path: str, format: str = "parquet") -> DataF
 def scan_named_table(spark: SparkSession, name: str) -> DataFrame:
     """``SELECT *`` from a catalog table."""
     return spark.table(name)
+
+
+class Tables:
+    """The monitoring tables of one folder, read on attribute access.
+
+    ``Tables(spark, root).job_trace`` reads ``<root>/job_trace.parquet``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return read_table(self.spark, self.root, name)
