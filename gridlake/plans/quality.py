@@ -65,9 +65,19 @@ def quarantine_bad_trace_rows(spark: SparkSession, tables_dir: str, out_dir: str
     return valid.unionByName(spark.read.parquet(bad))
 
 
-def _check_rows(table: str, total: Column, checks: dict[str, Column]) -> list[Column]:
-    return [F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("check_name"),
-                     v.alias("failing_rows"), total.alias("total_rows")) for k, v in checks.items()]
+def _checks(table: str, agg_row: DataFrame, checks: dict[str, Column]) -> DataFrame:
+    """Reshape a one-row aggregate holding ``__total`` into (table_name, check_name, failing_rows, total_rows)."""
+    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(k).alias("check_name"),
+                     v.alias("failing_rows"), F.col("__total").alias("total_rows")) for k, v in checks.items()]
+    return agg_row.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def _repeats(table: str, check: str, df: DataFrame, key: list[Column]) -> DataFrame:
+    """Rows minus distinct keys, from one grouping: null equals null, as in DISTINCT."""
+    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    agg_row = groups.agg(F.sum("n").alias("__total"), F.count(F.lit(1)).alias("__distinct"))
+    agg_row = agg_row.select(F.coalesce("__total", F.lit(0)).alias("__total"), "__distinct")
+    return _checks(table, agg_row, {check: F.col("__total") - F.col("__distinct")})
 
 
 def _count(cond: Column) -> Column:
@@ -77,8 +87,8 @@ def _count(cond: Column) -> Column:
 def quality_report(job_trace, job_info, jdl_parsed, grid_sites, job_states) -> DataFrame:
     """Rule violations per raw table, one row per (table_name, check_name).
 
-    Plain checks are counted in one pass per table; repeat checks compare the
-    row count with a distinct count.
+    Row-level checks are counted in one pass per table; repeat checks count
+    the groups of one grouping (so each is a single shuffle).
     """
     states = state_table(job_states).select("state_key")
     sites = site_table(grid_sites)
@@ -89,59 +99,36 @@ def quality_report(job_trace, job_info, jdl_parsed, grid_sites, job_states) -> D
         )
 
     tr = site_unknown(job_trace.join(states, norm_key("status") == states.state_key, "left"))
-    trace_counts = tr.agg(
-        F.count(F.lit(1)).alias("total"),
+    trace_row_checks = _checks("job_trace", tr.agg(
+        F.count(F.lit(1)).alias("__total"),
         _count(F.col("finaltimestamp").isNull()).alias("null_time"),
         _count(F.col("finaltimestamp").isNotNull() & ~plausible_millis("finaltimestamp")).alias("implausible_time"),
         _count(F.col("state_key").isNull()).alias("unknown_status"),
         _count(F.col("__unknown_site")).alias("unknown_site"),
-    )
-    trace_distinct = job_trace.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    trace_events_n = job_trace.select("queue_id", "finaltimestamp", norm_key("status").alias("s")).distinct().agg(
-        F.count(F.lit(1)).alias("distinct_events")
-    )
-    tq = trace_counts.crossJoin(trace_distinct).crossJoin(trace_events_n)
-    trace_rows = tq.select(F.explode(F.array(*_check_rows("job_trace", F.col("total"), {
-        "null_time": F.col("null_time"),
-        "implausible_time": F.col("implausible_time"),
-        "unknown_status": F.col("unknown_status"),
-        "unknown_site": F.col("unknown_site"),
-        "repeated_rows": F.col("total") - F.col("distinct_rows"),
-        "repeated_events": F.col("total") - F.col("distinct_events"),
-    }))).alias("r")).select("r.*")
+    ), {k: F.col(k) for k in ("null_time", "implausible_time", "unknown_status", "unknown_site")})
+    trace_rows = _repeats("job_trace", "repeated_rows", job_trace, [F.col(f"`{c}`") for c in job_trace.columns])
+    trace_evts = _repeats("job_trace", "repeated_events", job_trace,
+                          [F.col("queue_id"), F.col("finaltimestamp"), norm_key("status").alias("s")])
 
     secs = epoch_seconds("job_submit_timestamp", "s")
     ji = site_unknown(job_info)
-    info_counts = ji.agg(
-        F.count(F.lit(1)).alias("total"),
+    info_row_checks = _checks("job_info", ji.agg(
+        F.count(F.lit(1)).alias("__total"),
         _count(F.col("job_submit_timestamp").isNull()).alias("null_time"),
         _count(F.col("job_submit_timestamp").isNotNull() & ~plausible_millis(secs * 1000)).alias("implausible_time"),
         _count(F.col("__unknown_site")).alias("unknown_site"),
-    )
-    info_distinct = job_info.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    info_keys = job_info.select("queue_id").distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-    iq = info_counts.crossJoin(info_distinct).crossJoin(info_keys)
-    info_rows = iq.select(F.explode(F.array(*_check_rows("job_info", F.col("total"), {
-        "null_time": F.col("null_time"),
-        "implausible_time": F.col("implausible_time"),
-        "unknown_site": F.col("unknown_site"),
-        "repeated_rows": F.col("total") - F.col("distinct_rows"),
-        "repeated_keys": F.col("total") - F.col("distinct_keys"),
-    }))).alias("r")).select("r.*")
-
-    known = job_info.select("queue_id").distinct()
-    jd = jdl_parsed.join(known.withColumn("__known", F.lit(True)), "queue_id", "left")
-    jdl_counts = jd.agg(
-        F.count(F.lit(1)).alias("total"),
-        _count(F.col("__known").isNull()).alias("orphan"),
-    )
-    jdl_distinct = jdl_parsed.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    jq = jdl_counts.crossJoin(jdl_distinct)
-    jdl_rows = jq.select(F.explode(F.array(*_check_rows("jdl_parsed", F.col("total"), {
-        "repeated_rows": F.col("total") - F.col("distinct_rows"),
-        "orphan": F.col("orphan"),
-    }))).alias("r")).select("r.*")
-    return reduce(DataFrame.unionByName, [trace_rows, info_rows, jdl_rows])
+    ), {k: F.col(k) for k in ("null_time", "implausible_time", "unknown_site")})
+    info_rows = _repeats("job_info", "repeated_rows", job_info, [F.col(f"`{c}`") for c in job_info.columns])
+    info_keys = _repeats("job_info", "repeated_keys", job_info, [F.col("queue_id")])
+
+    known = job_info.select("queue_id").distinct().withColumn("__known", F.lit(True))
+    jd = jdl_parsed.join(known, "queue_id", "left")
+    jdl_orphans = _checks("jdl_parsed", jd.agg(
+        F.count(F.lit(1)).alias("__total"), _count(F.col("__known").isNull()).alias("orphan")
+    ), {"orphan": F.col("orphan")})
+    jdl_rows = _repeats("jdl_parsed", "repeated_rows", jdl_parsed, [F.col(f"`{c}`") for c in jdl_parsed.columns])
+    parts = [trace_row_checks, trace_rows, trace_evts, info_row_checks, info_rows, info_keys, jdl_rows, jdl_orphans]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,16 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_value(x) for x in v)
+    if type(v).__name__ == "ndarray":
+        return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -62,6 +70,8 @@ def _norm_value(v):
         return v.replace(tzinfo=None)
     if isinstance(v, datetime.date):
         return datetime.datetime(v.year, v.month, v.day)
+    if v is pd.NaT:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (list, dict, str, bytes)):
@@ -75,11 +85,11 @@ def _norm_value(v):
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
-    df = df.astype(object).where(pd.notnull(df), None)
+    df = df.astype(object)
     rows = [tuple(_norm_value(v) for v in r) for r in df.itertuples(index=False, name=None)]
     def key(x):
         if isinstance(x, float):
-            return (x is None, f"{x:.6g}")
+            return (False, f"{x:.0f}" if x.is_integer() else f"{x:.6g}")
         return (x is None, str(x))
 
     return sorted(rows, key=lambda r: tuple(key(x) for x in r))
