@@ -56,3 +56,18 @@ def merge_batch(
     log = seen + ([batch_id] if batch_id is not None else [])
     fs.write_text(spark, fs.join(version_path(table_root, version), _MERGED), json.dumps(log))
     return version
+
+
+def merge_versions(spark: SparkSession, table_root: str, incoming: DataFrame, combine, batch_id: str) -> int | None:
+    """Merge ``incoming`` into a versioned table with ``combine(current, incoming)``.
+
+    A batch id already merged is skipped, so replays after a restart are no-ops.
+    """
+    seen = merged_batches(spark, table_root)
+    if batch_id in seen:
+        return None
+    current = read_keyed(spark, table_root)
+    merged = combine(current, incoming) if current is not None else combine(incoming.limit(0), incoming)
+    version = publish_version(merged, table_root)
+    fs.write_text(spark, fs.join(version_path(table_root, version), _MERGED), json.dumps(seen + [batch_id]))
+    return version
