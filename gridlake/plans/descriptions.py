@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.text import digits_to_hash, norm_key
 from gridlake.operators.latest import job_info_latest as latest
 from gridlake.operators.lookups import state_table
-from gridlake.plans.jobs import submit_month
+from gridlake.plans.jobs import LATEST_JOBS_CTE, submit_month
 from gridlake.sources.tables import Tables
 
 
@@ -114,3 +114,21 @@ SELECT regexp_replace(lower(trim(split_part(message, chr(10), 1))), '[0-9]+', '#
   max(finaltimestamp) AS last_ms
 FROM f GROUP BY 1
 """
+
+
+PACKAGE_USAGE_MONTHLY_SQL = """
+WITH {latest},
+pk AS (SELECT DISTINCT queue_id, p AS package FROM (SELECT queue_id, unnest(packages) AS p FROM jdl_parsed)
+       WHERE p IS NOT NULL),
+own AS (SELECT DISTINCT queue_id FROM pk),
+j AS (SELECT li.queue_id, CASE WHEN own.queue_id IS NOT NULL THEN li.queue_id ELSE li.split_parent END AS src,
+        CAST(year(make_timestamp(CASE WHEN job_submit_timestamp BETWEEN -62135596800 AND 253402300799
+          THEN job_submit_timestamp END * 1000000)) AS INTEGER) AS year,
+        CAST(month(make_timestamp(CASE WHEN job_submit_timestamp BETWEEN -62135596800 AND 253402300799
+          THEN job_submit_timestamp END * 1000000)) AS INTEGER) AS month
+      FROM li LEFT JOIN own ON own.queue_id = li.queue_id)
+SELECT pk.package, j.year, j.month, count(DISTINCT j.queue_id) AS jobs
+FROM j JOIN pk ON pk.queue_id = j.src GROUP BY ALL
+"""
+
+PACKAGE_USAGE_MONTHLY_SQL = PACKAGE_USAGE_MONTHLY_SQL.replace("{latest}", LATEST_JOBS_CTE)

@@ -34,7 +34,9 @@ READ_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
-    "emptyValue": "",
+    # Unquoted empty fields read as null, quoted ones as empty text; a null
+    # marker that never occurs keeps the two apart.
+    "nullValue": "\\N",
 }
 
 _NESTED = (T.ArrayType, T.StructType, T.MapType)

@@ -49,6 +49,8 @@ CASES = {
     "user_site_error_hotspots": (users.user_site_error_hotspots, users.USER_SITE_ERROR_HOTSPOTS_SQL),
     "input_file_popularity": (descriptions.input_file_popularity, descriptions.INPUT_FILE_POPULARITY_SQL),
     "requirement_terms": (descriptions.requirement_terms, descriptions.REQUIREMENT_TERMS_SQL),
+    "package_usage_monthly": (descriptions.package_usage_monthly, descriptions.PACKAGE_USAGE_MONTHLY_SQL),
+    "job_fact_table": (jobs.job_fact_table, jobs.JOB_FACT_TABLE_SQL),
     "error_message_signatures": (descriptions.error_message_signatures, descriptions.ERROR_MESSAGE_SIGNATURES_SQL),
     "late_arrivals_by_batch": (batches.late_arrivals_by_batch, batches.LATE_ARRIVALS_BY_BATCH_SQL),
     "partitions_touched_by_batch": (batches.partitions_touched_by_batch, batches.PARTITIONS_TOUCHED_BY_BATCH_SQL),
