@@ -101,3 +101,17 @@ def plausible_millis(c: str | Column) -> Column:
     """True when an epoch-millisecond value lies in [2000-01-01, 2100-01-01) UTC."""
     n = _col(c)
     return (n >= PLAUSIBLE_MIN_MS) & (n < PLAUSIBLE_END_MS)
+
+
+def ntz_epoch_micros(c: str | Column) -> Column:
+    """Epoch microseconds of a UTC wall-clock ``timestamp_ntz``, computed from its fields.
+
+    Field extraction and date arithmetic on ``timestamp_ntz`` never consult
+    a time zone, unlike some timestamp differences, which shift values that
+    fall in a daylight-saving gap of the session zone.
+    """
+    t = _col(c)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    micros_of_second = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+    return (days * 86_400_000_000 + F.hour(t).cast("bigint") * 3_600_000_000
+            + F.minute(t).cast("bigint") * 60_000_000 + micros_of_second)

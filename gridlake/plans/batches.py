@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import norm_key
-from gridlake.functions.time import epoch_ntz, year_month_columns
+from gridlake.functions.time import ntz_epoch_micros, year_month_columns
 from gridlake.sources.tables import Tables
 
 DAY_S = 86400
@@ -14,7 +14,7 @@ DAY_S = 86400
 
 def arrival_lag_seconds(ingest_ts: str = "ingest_ts", event_ms: str = "finaltimestamp"):
     """ingest_ts (UTC wall clock) minus the epoch-millisecond event time, in seconds."""
-    ingest_us = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col(ingest_ts))
+    ingest_us = ntz_epoch_micros(ingest_ts)
     return (ingest_us - F.col(event_ms) * 1000) / F.lit(1e6)
 
 

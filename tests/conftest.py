@@ -26,6 +26,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("gridlake-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         # A session zone far from UTC shows that results do not depend on it.

@@ -159,3 +159,12 @@ def test_plain_consolidation_keeps_nested_values(spark, root):
 def test_unit_is_required(spark, root):
     with pytest.raises(ValueError):
         consolidate(spark, root, ["a"], os.path.join(root, "out"), time_col="finaltimestamp")
+
+
+def test_wall_clock_micros_ignore_daylight_saving_gaps(spark):
+    from gridlake.functions.time import ntz_epoch_micros
+
+    # 02:30 on the day New York clocks skip from 02:00 to 03:00; the session zone is New York.
+    df = spark.createDataFrame([("2024-03-10 02:30:00.000001",), ("1969-12-31 23:59:59",)], "t string")
+    got = [r.us for r in df.select(ntz_epoch_micros(F.col("t").cast("timestamp_ntz")).alias("us")).collect()]
+    assert got == [1710037800000001, -1000000]
