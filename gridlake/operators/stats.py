@@ -9,6 +9,7 @@ whose memory is bounded per group, cheap enough to run on every write.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,12 @@ def _col(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def stats_aggregates(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = False) -> list[Column]:
-    """Aggregate expressions whose values ``stats_rows`` reshapes into a row per column."""
+def stats_aggregates(df: DataFrame, cols: Sequence[str] | None = None, sketches: bool = True) -> list[Column]:
+    """Aggregate expressions whose values ``stats_rows`` reshapes into a row per column.
+
+    With ``sketches``, each column also gets a mergeable HLL sketch of its
+    distinct values.
+    """
     fields = [df.schema[c] for c in (cols or df.columns)]
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
@@ -54,38 +59,62 @@ def stats_aggregates(df: DataFrame, cols: Sequence[str] | None = None, exact: bo
         if _orderable(f.dataType):
             aggs.append(F.min(c).alias(f"__min{i}"))
             aggs.append(F.max(c).alias(f"__max{i}"))
-        if exact:
-            aggs.append(F.count_distinct(c).alias(f"__nd{i}"))
-        else:
+        if sketches:
             aggs.append(F.hll_sketch_agg(sketch_input(c, f.dataType), HLL_LG_K).alias(f"__nd{i}"))
     return aggs
 
 
-def stats_rows(agg_row: DataFrame, fields: Sequence[T.StructField], exact: bool) -> DataFrame:
-    """Reshape the one-row aggregate into one row per column."""
+def stats_rows(agg_row: DataFrame, fields: Sequence[T.StructField], exact: bool | None) -> DataFrame:
+    """Reshape the one-row aggregate into one row per column.
+
+    ``exact`` False adds the sketch estimates; None adds no distinct count.
+    """
     entries = []
     for i, f in enumerate(fields):
         if _orderable(f.dataType):
             mn, mx = as_text(F.col(f"__min{i}"), f.dataType), as_text(F.col(f"__max{i}"), f.dataType)
         else:
             mn = mx = F.lit(None).cast("string")
-        nd = F.col(f"__nd{i}") if exact else F.hll_sketch_estimate(F.col(f"__nd{i}")).cast("double")
-        entries.append(F.struct(
+        parts = [
             F.lit(f.name).alias("column_name"),
             F.col("__rows").alias("rows"),
             (F.col("__rows") - F.col(f"__nn{i}")).alias("nulls"),
             mn.alias("min"),
             mx.alias("max"),
-            nd.alias("distinct_count" if exact else "distinct_estimate"),
-        ))
+        ]
+        if exact is False:
+            parts.append(F.hll_sketch_estimate(F.col(f"__nd{i}")).cast("double").alias("distinct_estimate"))
+        entries.append(F.struct(*parts))
     return agg_row.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
 
 
+def exact_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(column_name, distinct_count) from one distinct aggregation per column.
+
+    Each branch reads only its own column and drops repeats map-side before
+    its shuffle; this is far cheaper than expanding every row once per column
+    for a multi-column distinct aggregate.
+    """
+    parts = [
+        df.select(_col(c).alias("v")).where(F.col("v").isNotNull()).distinct()
+        .agg(F.count(F.lit(1)).alias("distinct_count"))
+        .select(F.lit(c).alias("column_name"), "distinct_count")
+        for c in cols
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def column_stats(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = False) -> DataFrame:
     """Rows, nulls, min, max and distinct count (exact or estimated) per column."""
-    fields = [df.schema[c] for c in (cols or df.columns)]
-    agg_row = df.agg(*stats_aggregates(df, cols, exact))
-    return stats_rows(agg_row, fields, exact)
+    names = list(cols or df.columns)
+    fields = [df.schema[c] for c in names]
+    if not exact:
+        return stats_rows(df.agg(*stats_aggregates(df, names)), fields, exact=False)
+    base = stats_rows(df.agg(*stats_aggregates(df, names, sketches=False)), fields, exact=None)
+    return base.join(exact_distinct_counts(df, names), "column_name").select(
+        "column_name", "rows", "nulls", "min", "max", "distinct_count"
+    )
+
 
 
 def observed_stats(spark, metrics: dict, fields: Sequence[T.StructField]) -> DataFrame:
