@@ -29,19 +29,25 @@ def status_rank(status: Column, job_states: DataFrame) -> tuple[DataFrame, Colum
     return states, F.coalesce(F.col("state_ordinal"), F.lit(-1))
 
 
-def job_info_latest(job_info: DataFrame, job_states: DataFrame) -> DataFrame:
+def job_info_latest(job_info: DataFrame, job_states: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current record per job: the version with the greatest last_update.
 
     Equal last_update goes to the higher life-cycle ordinal of the trimmed,
-    upper-cased final_status (unknown statuses lowest); remaining ties (exact
-    repeats delivered in several batches) keep the smallest batch name.
-    Columns are returned unchanged.
+    upper-cased final_status (unknown statuses lowest); remaining ties keep
+    the smallest batch name, then the smallest values of the other columns
+    in table order. Columns are returned unchanged.
+
+    ``columns`` names the columns a caller needs: only those (with the key and
+    the ordering columns) are read, so a report over three columns does not
+    scan the whole table.
     """
+    ordering = ["queue_id", "last_update", "final_status", "batch"]
+    if columns is not None:
+        wanted = set(columns) | set(ordering)
+        job_info = job_info.select(*[c for c in job_info.columns if c in wanted])
     cols = job_info.columns
     states, rank = status_rank(F.col("final_status"), job_states)
     ranked = job_info.join(states, norm_key("final_status") == states.state_key, "left")
-    # Versions tied on time and status are exact repeats in practice; the
-    # remaining columns only make the pick deterministic.
     rest = [c for c in cols if c not in ("queue_id", "last_update", "batch")]
     latest = first_per_key(
         ranked,

@@ -40,7 +40,7 @@ FROM c ORDER BY descriptions DESC, file_name ASC LIMIT 100
 
 def packages_monthly(job_info: DataFrame, jdl_parsed: DataFrame, job_states: DataFrame) -> DataFrame:
     """Distinct jobs per software package and submit month; subjobs use their master's packages."""
-    cur = latest(job_info, job_states).select("queue_id", "split_parent", *[v.alias(k) for k, v in submit_month().items()])
+    cur = latest(job_info, job_states, ["split_parent", "job_submit_timestamp"]).select("queue_id", "split_parent", *[v.alias(k) for k, v in submit_month().items()])
     pk = jdl_parsed.select("queue_id", F.explode("packages").alias("package")).where(
         F.col("package").isNotNull()
     ).distinct()

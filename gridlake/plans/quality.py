@@ -225,7 +225,7 @@ def reconcile(job_trace: DataFrame, job_info: DataFrame, job_states: DataFrame)
     traced = job_trace.select("queue_id").distinct().join(traced_final, "queue_id", "left").withColumn(
         "in_trace", F.lit(True)
     )
-    info = job_info_latest(job_info, job_states).select(
+    info = job_info_latest(job_info, job_states, []).select(
         "queue_id", norm_key("final_status").alias("info_status"), F.lit(True).alias("in_info")
     )
     both = traced.join(info, "queue_id", "full").select(

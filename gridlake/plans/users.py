@@ -15,7 +15,7 @@ from gridlake.sources.tables import Tables
 
 def monthly_usage(job_info: DataFrame, job_states: DataFrame) -> DataFrame:
     """CPU hours and jobs per user and submit month, with the user's share of the month."""
-    cur = latest(job_info, job_states)
+    cur = latest(job_info, job_states, ["user_name", "job_submit_timestamp", "cpu_time"])
     per_user = cur.groupBy(F.trim("user_name").alias("user_name"), *[v.alias(k) for k, v in submit_month().items()]).agg(
         F.count(F.lit(1)).alias("jobs"),
         F.coalesce(F.sum("cpu_time") / F.lit(3600.0), F.lit(0.0)).alias("cpu_hours"),
@@ -49,7 +49,7 @@ def top_users_by_cpu(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_activity(job_info: DataFrame, job_states: DataFrame) -> DataFrame:
     """Jobs per user and active day, and over the trailing seven calendar days."""
-    cur = latest(job_info, job_states)
+    cur = latest(job_info, job_states, ["user_name", "job_submit_timestamp"])
     day = F.to_date(epoch_to_time("job_submit_timestamp", "s"))
     daily = cur.select(F.trim("user_name").alias("user_name"), day.alias("day")).where(
         F.col("day").isNotNull()
@@ -67,7 +67,7 @@ def user_rolling_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_hotspots(job_info: DataFrame, job_states: DataFrame, min_finished: int = 20, share: float = 0.5) -> DataFrame:
     """(user, site) pairs where at least ``share`` of at least ``min_finished`` finished jobs failed."""
-    cur = latest(job_info, job_states).where(F.col("site").isNotNull())
+    cur = latest(job_info, job_states, ["user_name", "site"]).where(F.col("site").isNotNull())
     states = state_table(job_states)
     s = cur.join(states, norm_key("final_status") == states.state_key, "left")
     per = s.groupBy(F.trim("user_name").alias("user_name"), norm_key("site").alias("site")).agg(
