@@ -120,30 +120,62 @@ def read_latest_status(spark: SparkSession, table_root: str) -> DataFrame:
     return t.select("queue_id", "latest.status", "latest.since_ms", "updated_ts")
 
 
+def hourly_site_counts(trace_stream: DataFrame) -> DataFrame:
+    """Streaming event-time hourly counts per site with a two-day watermark."""
+    rows = trace_stream.where(F.col("finaltimestamp").isNotNull() & F.col("site").isNotNull()).select(
+        norm_key("site").alias("site"), event_time().alias("event_time")
+    )
+    return (
+        rows.withWatermark("event_time", LATENESS)
+        .groupBy(F.window("event_time", "1 hour"), "site")
+        .agg(F.count(F.lit(1)).alias("events"))
+        .select("site", utc_wall_clock(F.col("window.start")).alias("window_start"), "events")
+    )
+
+
+def _merge_window_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    # A window's count only grows while it is open, so the larger count is the newer one.
+    return current.unionByName(incoming).groupBy("site", "window_start").agg(F.max("events").alias("events"))
+
+
 def start_site_hourly_counts(
     trace_stream: DataFrame,
     target: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    final_only: bool = False,
 ) -> StreamingQuery:
-    """Event-time hourly trace counts per site, emitted once a window can no longer change.
+    """Event-time hourly trace counts per site, tolerating two days of lateness.
 
-    The watermark trails the greatest event time seen by two days; rows older
-    than it are dropped and windows behind it are final, so state stays
-    bounded to two days of windows.
+    The watermark trails the greatest event time seen by two days: rows older
+    than it are dropped and windows behind it are closed, so state stays
+    bounded to about two days of windows.
+
+    With ``final_only`` each window is appended to a file sink once it is
+    closed, and never changes afterwards. Otherwise (the default) every
+    micro-batch's updated windows are merged into a keyed table at
+    ``target``, which therefore also holds the windows still open, with
+    their counts so far; a closed window's count is final.
     """
-    rows = trace_stream.where(F.col("finaltimestamp").isNotNull() & F.col("site").isNotNull()).select(
-        norm_key("site").alias("site"), event_time().alias("event_time")
-    )
-    counts = (
-        rows.withWatermark("event_time", LATENESS)
-        .groupBy(F.window("event_time", "1 hour"), "site")
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select("site", utc_wall_clock(F.col("window.start")).alias("window_start"), "events")
-    )
-    writer = counts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now, processing_time).start(target)
+    counts = hourly_site_counts(trace_stream)
+    if final_only:
+        writer = counts.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+        return _trigger(writer, available_now, processing_time).start(target)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_versions(batch.sparkSession, target, batch, _merge_window_counts, batch_id=f"epoch-{batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def read_site_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The hourly counts table kept by ``start_site_hourly_counts``."""
+    t = read_keyed(spark, target)
+    if t is None:
+        return spark.createDataFrame([], "site string, window_start timestamp_ntz, events bigint")
+    return t
 
 
 def start_trace_dedup(
