@@ -102,3 +102,16 @@ def month_slice(spark: SparkSession, path: str, year: int, month: int, format: s
     """Rows of one (year, month) partition; only that partition's files are listed and read."""
     df = spark.read.format(format).load(path)
     return df.where((F.col("year") == year) & (F.col("month") == month))
+
+
+def analyze_table(spark: SparkSession, table_name: str) -> DataFrame:
+    """Compute table and column statistics into the catalog (used by cost-based planning)."""
+    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table_name}")
+
+
+def publish_view(spark: SparkSession, schema: str, name: str, path: str, format: str = "parquet") -> None:
+    """Point view ``schema.name`` at the table files at ``path`` (for example the latest snapshot)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(schema)}")
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(schema, name)} AS SELECT * FROM {format}.`{location}`")

@@ -65,3 +65,15 @@ def month_diff(spark: SparkSession, snapshot_root: str, v1: int, v2: int) -> Dat
         F.coalesce("rows_v2", F.lit(0)).alias("rows_v2"),
     )
     return out.withColumn("delta", F.col("rows_v2") - F.col("rows_v1"))
+
+
+def publish_latest(spark: SparkSession, snapshot_root: str, schema: str, name: str) -> int:
+    """Point view ``schema.name`` at the latest complete version; return that version."""
+    from gridlake.plans.catalog import publish_view
+    from gridlake.sinks.versions import latest_version, version_path
+
+    version = latest_version(spark, snapshot_root)
+    if version is None:
+        raise FileNotFoundError(f"no complete version under {snapshot_root}")
+    publish_view(spark, schema, name, version_path(snapshot_root, version))
+    return version

@@ -57,6 +57,7 @@ def write_table(
     *,
     compression: str | None = "snappy",
     max_rows_per_file: int | None = None,
+    target_file_mb: int | None = None,
     rebalance: bool = True,
     staged: bool = True,
     observe: Sequence[Column] = (),
@@ -70,6 +71,8 @@ def write_table(
     """
     spark = df.sparkSession
     partition_by = tuple(partition_by)
+    if target_file_mb and not max_rows_per_file:
+        max_rows_per_file = rows_for_file_size(df, target_file_mb)
     out = df
     if rebalance:
         out = out.hint("rebalance", *partition_by)
@@ -103,3 +106,22 @@ def write_table(
     _writer(staged_df, partition_by, format, compression, max_rows_per_file).save(path)
     fs.delete_own(spark, staging)
     return WriteResult(path, partition_by, metrics)
+
+
+def rows_for_file_size(df: DataFrame, target_file_mb: int) -> int | None:
+    """Rows per file that make files of about ``target_file_mb``, from the input's bytes per row.
+
+    Uses the sizes of the files ``df`` reads and its row count; returns None
+    when the input is not file-based.
+    """
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return None
+    total = 0
+    for f in files:
+        total += fs.filesystem(spark, f).getFileStatus(fs.hadoop_path(spark, f)).getLen()
+    rows = df.count()
+    if rows == 0 or total == 0:
+        return None
+    return max(1, int(target_file_mb * 1024 * 1024 * rows / total))

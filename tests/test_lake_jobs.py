@@ -158,3 +158,35 @@ def test_incremental_ingest_survives_stops(spark, tmp_path, stop_at):
     out = spark.read.parquet(target)
     assert out.count() == 8
     assert sorted(r.id for r in out.collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
+def test_latest_snapshot_published_as_view(spark, tmp_path):
+    root = str(tmp_path)
+    write_batch(spark, root, "a", [(1, 1, 1706745600000, "A")])
+    write_batch(spark, root, "b", [(2, 1, 1709164800000, "B")])
+    snap = os.path.join(root, "snap")
+    snapshots.consolidate_snapshot(spark, root, ["a"], snap, time_col="finaltimestamp", unit="ms")
+    schema = f"v_{uuid.uuid4().hex[:8]}"
+    assert snapshots.publish_latest(spark, snap, schema, "trace") == 1
+    assert spark.table(f"{schema}.trace").count() == 1
+    snapshots.consolidate_snapshot(spark, root, ["a", "b"], snap, time_col="finaltimestamp", unit="ms")
+    assert snapshots.publish_latest(spark, snap, schema, "trace") == 2
+    assert spark.table(f"{schema}.trace").count() == 2
+
+
+def test_analyze_and_sized_files(spark, tmp_path):
+    from gridlake.sinks.tables import write_table
+
+    root = str(tmp_path)
+    src = os.path.join(root, "src")
+    spark.range(5000).selectExpr("id", "cast(id % 7 as int) as year", "1 as month").write.parquet(src)
+    df = spark.read.parquet(src)
+    target = os.path.join(root, "t")
+    write_table(df, target, partition_by=("year", "month"), max_rows_per_file=300)
+    per_file = spark.read.parquet(target).groupBy(F.col("_metadata.file_path")).count().collect()
+    assert max(r["count"] for r in per_file) <= 300
+    assert spark.read.parquet(target).count() == 5000
+    schema = f"a_{uuid.uuid4().hex[:8]}"
+    catalog.register_table(spark, schema, "t", target)
+    text = " ".join(str(r) for r in catalog.analyze_table(spark, f"{schema}.t").collect())
+    assert "5000 rows" in text
