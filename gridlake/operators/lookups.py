@@ -1,6 +1,6 @@
-"""Small reference tables (job states, site registry) joined onto large ones.
+"""Small lookup tables (job states, site registry) joined onto large ones.
 
-A reference table is broadcast only after its size has been checked against a
+A lookup table is broadcast only after its size has been checked against a
 bound; a larger one falls back to an ordinary shuffle join.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.text import norm_key
 
-# Row bound under which a reference table is broadcast to every task.
+# Row bound under which a lookup table is broadcast to every task.
 BROADCAST_MAX_ROWS = 100_000
 
 

@@ -18,12 +18,14 @@ def export_schema(
     schema: str = "default",
     catalog: str | None = None,
     limit: int | None = 10,
+    overwrite: bool = False,
 ) -> DataFrame:
     """Write ``<out_dir>/<table>.csv`` for each table of the schema; report rows written per table.
 
     ``limit`` 0 (or None) exports every row; a negative limit is an error.
     A table that cannot be read or written is reported as 'failed' and the
-    others are still exported.
+    others are still exported. An existing extract is replaced only with
+    ``overwrite``; otherwise that table is reported as 'failed'.
     """
     if limit is not None and limit < 0:
         raise ValueError(f"row limit must be 0 (all rows) or positive, got {limit}")
@@ -31,7 +33,7 @@ def export_schema(
     for name in list_tables(spark, schema, catalog):
         try:
             df = limit_rows(spark.table(qualified(catalog, schema, name)), limit)
-            rows = export_csv(df, fs.join(out_dir, f"{name}.csv"))
+            rows = export_csv(df, fs.join(out_dir, f"{name}.csv"), overwrite=overwrite)
             report.append((name, rows, "ok"))
         except Exception:  # a bad table is reported and the export goes on
             report.append((name, None, "failed"))

@@ -51,17 +51,19 @@ def csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: bool = False) -> int:
     """Write ``df`` as CSV with a header under folder ``path``; return the rows written.
 
-    The row count is observed during the write itself. ``single_file``
+    The row count is observed during the write itself. An existing folder at
+    ``path`` is an error unless ``overwrite`` is set. ``single_file``
     funnels all rows through one task and is meant for small extracts only.
     """
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
     obs = Observation("csv_rows")
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    mode = "overwrite" if overwrite else "errorifexists"
+    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
     return int(obs.get["rows"])
 
 

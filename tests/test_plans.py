@@ -60,7 +60,7 @@ def test_filters_reach_the_scan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(finaltimestamp), IsNotNull(site)]" in plan
 
 
-def test_reference_tables_are_broadcast(spark, sf_dir):
+def test_lookup_tables_are_broadcast(spark, sf_dir):
     plan = plan_of(job_trace.job_final_state(spark, sf_dir))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 

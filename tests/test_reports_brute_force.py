@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute-force Python over the same rows."""
+"""Reports without expected-result SQL, checked against brute-force Python over the same rows."""
 
 from __future__ import annotations
 
