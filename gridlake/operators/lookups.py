@@ -15,10 +15,21 @@ from gridlake.functions.text import norm_key
 BROADCAST_MAX_ROWS = 100_000
 
 
+# Checked sizes, keyed by plan and input files, so a lookup table used many
+# times in one session is counted once (new files give a new key).
+_checked: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_checked) > 1024:
+            _checked.clear()
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def state_table(job_states: DataFrame) -> DataFrame:
