@@ -1,0 +1,100 @@
+"""Ordered operations within a key that stay balanced when one key is huge.
+
+A window partitioned by key sends every row of a key to one task. Here rows
+are instead range-partitioned on (key, order): Spark samples the data and
+cuts it into balanced, sorted ranges, so a key holding a third of all rows is
+spread over many tasks. Each row is tagged with its range (``__pid``) and its
+position in the global order (``__pos``). Per-key positions and neighbours
+are then recovered from small per-range summaries: one row per (range, key)
+piece, or one row per range.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def range_sorted(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                 num_partitions: int | None = None) -> DataFrame:
+    """Rows sorted by (keys, order) across balanced ranges, tagged with ``__pid`` and ``__pos``.
+
+    ``order`` must make the order total (no two rows tie), so the positions
+    are the same whenever the plan is recomputed.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    ordered = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    return ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
+
+
+def rank_within_key(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``rank`` (1-based position within the key) and ``key_rows`` to ``range_sorted`` output.
+
+    The (range, key) pieces hold the first position and size of each key's
+    stretch in a range; a running sum over a key's pieces gives the rows of
+    that key in earlier ranges. The piece table has one row per key per range
+    it touches, far fewer rows than the data.
+    """
+    pieces = tagged.groupBy("__pid", *keys).agg(
+        F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    by_key = Window.partitionBy(*keys)
+    pieces = pieces.select(
+        "__pid", *keys, "__first",
+        F.coalesce(
+            F.sum("__n").over(by_key.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__before"),
+        F.sum("__n").over(by_key).alias("key_rows"),
+    )
+    # Keys may be null (a null month is one group), so they are matched null-safely.
+    renamed = pieces.select(
+        F.col("__pid").alias("__piece_pid"), *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
+        "__first", "__before", "key_rows",
+    )
+    cond = tagged["__pid"] == renamed["__piece_pid"]
+    for i, k in enumerate(keys):
+        cond = cond & tagged[k].eqNullSafe(renamed[f"__key_{i}"])
+    joined = tagged.join(renamed, cond).drop("__piece_pid", *[f"__key_{i}" for i in range(len(keys))])
+    return joined.withColumn(
+        "rank", F.col("__before") + (F.col("__pos") - F.col("__first")) + 1
+    ).drop("__first", "__before")
+
+
+def with_next(tagged: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Add ``next_<c>`` for each column: its value on the next row of the same key (null on the last).
+
+    Neighbours inside a range come from a window over that range (ranges are
+    balanced); a range's last row takes its neighbour from the first row of
+    the next non-empty range, found in a table of one row per range.
+    """
+    carried = [*keys, *cols]
+    in_range = Window.partitionBy("__pid").orderBy("__pos")
+    out = tagged.select(
+        "*", *[F.lead(c).over(in_range).alias(f"__lead_{c}") for c in carried],
+        F.lead(F.lit(1)).over(in_range).isNull().alias("__last"),
+    )
+    ends = tagged.groupBy("__pid").agg(
+        F.min_by(F.struct(*carried), "__pos").alias("__head"),
+    )
+    following = ends.select(
+        F.col("__pid").alias("__prev_pid"),
+        F.lead("__head").over(Window.orderBy("__pid")).alias("__next_head"),
+    )
+    out = out.join(following, (out["__pid"] == following["__prev_pid"]) & out["__last"], "left")
+    same_key_inside = F.lit(True)
+    same_key_across = F.lit(True)
+    for k in keys:
+        same_key_inside = same_key_inside & F.col(f"__lead_{k}").eqNullSafe(F.col(k))
+        same_key_across = same_key_across & F.col(f"__next_head.{k}").eqNullSafe(F.col(k))
+    for c in cols:
+        out = out.withColumn(
+            f"next_{c}",
+            F.when(~F.col("__last") & same_key_inside, F.col(f"__lead_{c}"))
+            .when(F.col("__last") & same_key_across, F.col(f"__next_head.{c}")),
+        )
+    has_next = (~F.col("__last") & same_key_inside) | (F.col("__last") & F.coalesce(same_key_across, F.lit(False)))
+    out = out.withColumn("has_next", F.coalesce(has_next, F.lit(False)))
+    return out.drop(*[f"__lead_{c}" for c in carried], "__last", "__prev_pid", "__next_head")

@@ -9,13 +9,14 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import norm_key
 from gridlake.functions.time import epoch_millis_to_ntz
 from gridlake.operators.latest import first_per_key
 from gridlake.operators.lookups import state_table
+from gridlake.operators.ordered import range_sorted, with_next
 
 EVENT_KEY = ("queue_id", "finaltimestamp", "status")
 
@@ -159,17 +160,18 @@ def status_transitions(job_trace: DataFrame, job_states: DataFrame) -> DataFrame
     """Counts of consecutive (from_status, to_status) event pairs over all jobs.
 
     Events of a job are ordered by time, then status ordinal (unknown first),
-    then status text.
+    then status text. Consecutive events are found over balanced sorted
+    ranges rather than one task per job, so a job with a huge trace does not
+    stall one task.
     """
-    ev = events_with_states(trace_events(job_trace), job_states)
-    w = Window.partitionBy("queue_id").orderBy(
-        "finaltimestamp", _rank(F.col("state_ordinal")), "status"
+    ev = events_with_states(trace_events(job_trace), job_states).withColumn(
+        "__rank", _rank(F.col("state_ordinal"))
     )
-    pairs = ev.select(F.col("status").alias("from_status"), F.lead("status").over(w).alias("to_status"))
-    return (
-        pairs.where(F.col("to_status").isNotNull())
-        .groupBy("from_status", "to_status")
-        .agg(F.count(F.lit(1)).alias("transitions"))
+    tagged = range_sorted(ev, ["queue_id"], [F.col("finaltimestamp").asc(), F.col("__rank").asc(),
+                                             F.col("status").asc()])
+    pairs = with_next(tagged, ["queue_id"], ["status"]).where("has_next")
+    return pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status")).agg(
+        F.count(F.lit(1)).alias("transitions")
     )
 
 
@@ -187,19 +189,27 @@ SELECT status AS from_status, nxt AS to_status, count(*) AS transitions FROM o W
 
 
 def events_after_final(job_trace: DataFrame, job_states: DataFrame) -> DataFrame:
-    """Jobs whose trace goes on after a final state or holds several final states."""
+    """Jobs whose trace goes on after a final state or holds several final states.
+
+    The first final time per job comes from an aggregation (combined
+    map-side) and is joined back to the events, which adaptive execution
+    splits when one job holds very many events.
+    """
     ev = events_with_states(trace_events(job_trace), job_states)
     is_final = F.coalesce(F.col("state_is_final"), F.lit(False))
-    w = Window.partitionBy("queue_id")
-    with_first = ev.withColumn(
-        "first_final_ms", F.min(F.when(is_final, F.col("finaltimestamp"))).over(w)
-    )
-    per_job = with_first.groupBy("queue_id").agg(
-        F.first("first_final_ms").alias("first_final_ms"),
+    firsts = ev.groupBy("queue_id").agg(
+        F.min(F.when(is_final, F.col("finaltimestamp"))).alias("first_final_ms"),
         F.count(F.when(is_final, 1)).alias("final_events"),
-        F.count(F.when(F.col("finaltimestamp") > F.col("first_final_ms"), 1)).alias("later_events"),
     )
-    return per_job.where((F.col("final_events") > 1) | (F.col("later_events") > 0))
+    later = ev.join(firsts.where(F.col("first_final_ms").isNotNull()).select("queue_id", "first_final_ms"), "queue_id") \
+        .where(F.col("finaltimestamp") > F.col("first_final_ms")) \
+        .groupBy("queue_id").agg(F.count(F.lit(1)).alias("later_events"))
+    per_job = firsts.join(later, "queue_id", "left").withColumn(
+        "later_events", F.coalesce(F.col("later_events"), F.lit(0))
+    )
+    return per_job.where((F.col("final_events") > 1) | (F.col("later_events") > 0)).select(
+        "queue_id", "first_final_ms", "final_events", "later_events"
+    )
 
 
 EVENTS_AFTER_FINAL_SQL = """

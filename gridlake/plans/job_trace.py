@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.time import epoch_ntz
 from gridlake.operators import trace as T
+from gridlake.operators.ordered import range_sorted, rank_within_key
 from gridlake.operators.waits import QUEUE_WAITS_SQL, queue_waits, running_intervals
 from gridlake.sources.tables import Tables
 
@@ -57,22 +58,22 @@ def job_state_as_of(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF_
 def wait_percentiles(waits: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 95th percentile of wait_s per site and month.
 
-    The rank of each wait inside its group comes from a sorted window (which
-    spills to disk for large groups); the group sizes come from a separate
-    aggregation joined back, so no group is ever held in memory whole.
+    Each wait's rank inside its group is found over balanced sorted ranges
+    (a group larger than one task's share is split across tasks), then only
+    the two rows at the wanted ranks are kept.
     """
     g = ["site", "year", "month"]
-    sizes = waits.groupBy(*g).agg(F.count(F.lit(1)).alias("jobs"))
-    w = Window.partitionBy(*g).orderBy("wait_s")
-    ranked = waits.select(*g, "wait_s", F.row_number().over(w).alias("rn")).join(sizes, g)
+    tagged = range_sorted(waits.select(*g, "queue_id", "wait_s"), g,
+                          [F.col("wait_s").asc(), F.col("queue_id").asc()])
+    ranked = rank_within_key(tagged, g)
     # Nearest rank ceil(p * jobs), in integer arithmetic so no rounding can shift it.
-    r50 = F.call_function("div", F.col("jobs") * 50 + 99, F.lit(100))
-    r95 = F.call_function("div", F.col("jobs") * 95 + 99, F.lit(100))
-    picked = ranked.where((F.col("rn") == r50) | (F.col("rn") == r95))
+    r50 = F.call_function("div", F.col("key_rows") * 50 + 99, F.lit(100))
+    r95 = F.call_function("div", F.col("key_rows") * 95 + 99, F.lit(100))
+    picked = ranked.where((F.col("rank") == r50) | (F.col("rank") == r95))
     return picked.groupBy(*g).agg(
-        F.first("jobs").alias("jobs"),
-        F.max(F.when(F.col("rn") == r50, F.col("wait_s"))).alias("p50_wait_s"),
-        F.max(F.when(F.col("rn") == r95, F.col("wait_s"))).alias("p95_wait_s"),
+        F.first("key_rows").alias("jobs"),
+        F.max(F.when(F.col("rank") == r50, F.col("wait_s"))).alias("p50_wait_s"),
+        F.max(F.when(F.col("rank") == r95, F.col("wait_s"))).alias("p95_wait_s"),
     )
 
 

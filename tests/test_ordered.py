@@ -1,0 +1,34 @@
+"""Ranks and neighbours within a key over balanced ranges, with one key holding most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from gridlake.operators.ordered import range_sorted, rank_within_key, with_next
+
+
+def skewed(spark):
+    hot = spark.range(6000).select(F.lit(1).alias("k"), F.col("id").alias("v"))
+    cold = spark.range(3000).select((F.col("id") % 300 + 2).alias("k"), F.col("id").alias("v"))
+    nulls = spark.range(50).select(F.lit(None).cast("bigint").alias("k"), F.col("id").alias("v"))
+    return hot.unionByName(cold).unionByName(nulls)
+
+
+def test_hot_key_spreads_and_ranks_match_window(spark):
+    df = skewed(spark)
+    tagged = range_sorted(df, ["k"], [F.col("v").asc()], num_partitions=16)
+    assert tagged.where("k = 1").select("__pid").distinct().count() > 4
+    got = rank_within_key(tagged, ["k"]).select("k", "v", "rank", "key_rows")
+    w = Window.partitionBy("k").orderBy("v")
+    want = df.select("k", "v", F.row_number().over(w).alias("rank"), F.count(F.lit(1)).over(Window.partitionBy("k")).alias("key_rows"))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_next_row_matches_lead(spark):
+    df = skewed(spark)
+    tagged = range_sorted(df, ["k"], [F.col("v").asc()], num_partitions=16)
+    got = with_next(tagged, ["k"], ["v"]).select("k", "v", "next_v", "has_next")
+    w = Window.partitionBy("k").orderBy("v")
+    want = df.select("k", "v", F.lead("v").over(w).alias("next_v")).withColumn("has_next", F.col("next_v").isNotNull())
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
