@@ -1,35 +1,18 @@
 """A job table keyed by queue_id, kept current by merging record batches.
 
-Each merge publishes a new complete version of the keyed table (the winning
-version per queue_id over the stored table and the incoming batch), so a
-reader never sees a half-merged table and a failed merge changes nothing.
-The version log also records which batches were merged, which makes
-replaying a batch (after a restart) a no-op.
+Each merge appends the batch's winning version per queue_id as a delta of a
+keyed table (see ``gridlake.sinks.keyed``); reading picks the winning version
+per queue_id over all deltas: the later last_update, then the higher status
+ordinal. A failed merge leaves no committed delta, and merging a batch again
+changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake import fs
-from gridlake.operators.latest import merge_latest
-from gridlake.sinks.versions import latest_version, publish_version, read_version, version_path
-
-_MERGED = "_merged_batches.json"
-
-
-def merged_batches(spark: SparkSession, table_root: str) -> list[str]:
-    v = latest_version(spark, table_root)
-    if v is None:
-        return []
-    text = fs.read_text(spark, fs.join(version_path(table_root, v), _MERGED))
-    return json.loads(text) if text else []
-
-
-def read_keyed(spark: SparkSession, table_root: str) -> DataFrame | None:
-    return read_version(spark, table_root) if latest_version(spark, table_root) is not None else None
+from gridlake.operators.latest import job_info_latest
+from gridlake.sinks import keyed
 
 
 def merge_batch(
@@ -39,35 +22,22 @@ def merge_batch(
     job_states: DataFrame,
     batch_id: str | None = None,
     skip_seen: bool = True,
-) -> int | None:
-    """Upsert ``batch`` into the keyed table; return the new version (None when skipped).
+) -> str | None:
+    """Upsert ``batch`` into the keyed table; return the delta written (None when skipped).
 
-    With ``batch_id`` and ``skip_seen``, a batch already merged is skipped.
-    Merging the same rows again changes nothing either way.
+    With ``batch_id`` and ``skip_seen``, a batch already merged is not written
+    again; writing it again would not change the table either.
     """
-    seen = merged_batches(spark, table_root)
-    if batch_id is not None and skip_seen and batch_id in seen:
+    if batch_id is not None and skip_seen and batch_id in keyed.tags(spark, table_root):
         return None
-    current = read_keyed(spark, table_root)
-    merged = merge_latest(current, batch, job_states) if current is not None else merge_latest(
-        batch, batch.limit(0), job_states
-    )
-    version = publish_version(merged, table_root)
-    log = seen + ([batch_id] if batch_id is not None else [])
-    fs.write_text(spark, fs.join(version_path(table_root, version), _MERGED), json.dumps(log))
-    return version
+    return keyed.append_delta(job_info_latest(batch, job_states), table_root, tag=batch_id)
 
 
-def merge_versions(spark: SparkSession, table_root: str, incoming: DataFrame, combine, batch_id: str) -> int | None:
-    """Merge ``incoming`` into a versioned table with ``combine(current, incoming)``.
+def read_jobs(spark: SparkSession, table_root: str, job_states: DataFrame) -> DataFrame | None:
+    """The current job table: one row per queue_id, the winning version's columns unchanged."""
+    return keyed.read_keyed(spark, table_root, lambda df: job_info_latest(df, job_states))
 
-    A batch id already merged is skipped, so replays after a restart are no-ops.
-    """
-    seen = merged_batches(spark, table_root)
-    if batch_id in seen:
-        return None
-    current = read_keyed(spark, table_root)
-    merged = combine(current, incoming) if current is not None else combine(incoming.limit(0), incoming)
-    version = publish_version(merged, table_root)
-    fs.write_text(spark, fs.join(version_path(table_root, version), _MERGED), json.dumps(seen + [batch_id]))
-    return version
+
+def compact_jobs(spark: SparkSession, table_root: str, job_states: DataFrame) -> str | None:
+    """Rewrite the job table as one compaction that later reads start from."""
+    return keyed.compact(spark, table_root, lambda df: job_info_latest(df, job_states))

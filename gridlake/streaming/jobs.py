@@ -17,7 +17,8 @@ from gridlake.functions.text import norm_key
 from gridlake.functions.time import with_year_month
 from gridlake.operators.lookups import state_table
 from gridlake.plans.consolidate import PARTITION_COLUMNS, TRACE_TIME
-from gridlake.plans.upsert import merge_batch, merge_versions, read_keyed
+from gridlake.plans.upsert import merge_batch
+from gridlake.sinks import keyed
 from gridlake.streaming.sources import event_time, utc_wall_clock
 
 LATENESS = "2 days"
@@ -59,7 +60,11 @@ def start_job_info_upsert(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Merge each micro-batch of job records into the keyed table (a new version per batch)."""
+    """Merge each micro-batch of job records into the keyed job table (a delta per micro-batch).
+
+    A micro-batch replayed after a restart is recognised by its id and
+    skipped; writing it twice would not change the table either.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(batch.sparkSession, table_root, batch, job_states, batch_id=f"epoch-{batch_id}")
 
@@ -84,9 +89,9 @@ def _latest_status_of(rows: DataFrame, job_states: DataFrame) -> DataFrame:
     )
 
 
-def _merge_latest_status(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    both = current.unionByName(incoming)
-    return both.groupBy("queue_id").agg(F.max("latest").alias("latest"), F.max("updated_ts").alias("updated_ts"))
+def _reduce_latest_status(df: DataFrame) -> DataFrame:
+    """Winner per job over deltas: the greatest (time, ordinal, status) and last ingest time."""
+    return df.groupBy("queue_id").agg(F.max("latest").alias("latest"), F.max("updated_ts").alias("updated_ts"))
 
 
 def start_job_latest_status(
@@ -99,14 +104,14 @@ def start_job_latest_status(
 ) -> StreamingQuery:
     """Keep a table of each job's latest reported state current as trace rows stream in.
 
-    Each micro-batch is reduced to one row per job and merged into the stored
-    table with a maximum, which is order-independent and idempotent, so
-    micro-batch boundaries and replays after a restart do not matter. The
-    state lives in the table, not in the streaming state store.
+    Each micro-batch is reduced to one row per job and appended as a delta
+    of a keyed table; reading takes the maximum per job over the deltas,
+    which is order-independent and idempotent, so micro-batch boundaries and
+    replays after a restart do not matter. The state lives in the table, not
+    in the streaming state store, and a micro-batch costs as much as its rows.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch.sparkSession, table_root, _latest_status_of(batch, job_states),
-                       _merge_latest_status, batch_id=f"epoch-{batch_id}")
+        keyed.append_delta(_latest_status_of(batch, job_states), table_root, tag=f"epoch-{batch_id}")
 
     writer = trace_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -114,7 +119,7 @@ def start_job_latest_status(
 
 def read_latest_status(spark: SparkSession, table_root: str) -> DataFrame:
     """The live status table: queue_id, status, since_ms, updated_ts."""
-    t = read_keyed(spark, table_root)
+    t = keyed.read_keyed(spark, table_root, _reduce_latest_status)
     if t is None:
         return spark.createDataFrame([], "queue_id bigint, status string, since_ms bigint, updated_ts timestamp_ntz")
     return t.select("queue_id", "latest.status", "latest.since_ms", "updated_ts")
@@ -133,9 +138,9 @@ def hourly_site_counts(trace_stream: DataFrame) -> DataFrame:
     )
 
 
-def _merge_window_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
+def _reduce_window_counts(df: DataFrame) -> DataFrame:
     # A window's count only grows while it is open, so the larger count is the newer one.
-    return current.unionByName(incoming).groupBy("site", "window_start").agg(F.max("events").alias("events"))
+    return df.groupBy("site", "window_start").agg(F.max("events").alias("events"))
 
 
 def start_site_hourly_counts(
@@ -154,9 +159,10 @@ def start_site_hourly_counts(
 
     With ``final_only`` each window is appended to a file sink once it is
     closed, and never changes afterwards. Otherwise (the default) every
-    micro-batch's updated windows are merged into a keyed table at
-    ``target``, which therefore also holds the windows still open, with
-    their counts so far; a closed window's count is final.
+    micro-batch's updated windows are appended to a keyed table at
+    ``target``, read as the largest count per window; it therefore also
+    holds the windows still open, with their counts so far, and a closed
+    window's count is final.
     """
     counts = hourly_site_counts(trace_stream)
     if final_only:
@@ -164,7 +170,7 @@ def start_site_hourly_counts(
         return _trigger(writer, available_now, processing_time).start(target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch.sparkSession, target, batch, _merge_window_counts, batch_id=f"epoch-{batch_id}")
+        keyed.append_delta(batch, target, tag=f"epoch-{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -172,7 +178,7 @@ def start_site_hourly_counts(
 
 def read_site_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     """The hourly counts table kept by ``start_site_hourly_counts``."""
-    t = read_keyed(spark, target)
+    t = keyed.read_keyed(spark, target, _reduce_window_counts)
     if t is None:
         return spark.createDataFrame([], "site string, window_start timestamp_ntz, events bigint")
     return t

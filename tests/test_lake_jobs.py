@@ -117,21 +117,33 @@ def test_snapshots_keep_earlier_versions(spark, tmp_path):
     assert diff == {(2024, 2): 1, (None, None): 1}
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
+def test_upsert_is_idempotent_and_compacts(spark, tmp_path):
     states = spark.createDataFrame([("RUNNING", 4), ("DONE", 7)], "state string, ordinal int").select(
         "state", F.lit("x").alias("phase"), F.lit(False).alias("is_final"), F.lit(False).alias("is_error"), "ordinal")
-    cols = "queue_id bigint, final_status string, last_update timestamp_ntz, batch string"
-    b1 = spark.createDataFrame([(1, "RUNNING", "2024-01-01 00:00:00", "b1"), (2, "RUNNING", "2024-01-01 00:00:00", "b1")], cols.replace("timestamp_ntz", "string")).withColumn("last_update", F.col("last_update").cast("timestamp_ntz"))
-    b2 = spark.createDataFrame([(1, " done", "2024-01-01 00:00:00", "b2"), (2, "DONE", "2023-12-31 00:00:00", "b2")], cols.replace("timestamp_ntz", "string")).withColumn("last_update", F.col("last_update").cast("timestamp_ntz"))
+    cols = "queue_id bigint, final_status string, last_update string, batch string"
+
+    def batch(rows):
+        return spark.createDataFrame(rows, cols).withColumn("last_update", F.col("last_update").cast("timestamp_ntz"))
+
+    b1 = batch([(1, "RUNNING", "2024-01-01 00:00:00", "b1"), (2, "RUNNING", "2024-01-01 00:00:00", "b1")])
+    b2 = batch([(1, " done", "2024-01-01 00:00:00", "b2"), (2, "DONE", "2023-12-31 00:00:00", "b2"),
+                (2, "DONE", "2023-12-30 00:00:00", "b2")])
     table = os.path.join(str(tmp_path), "jobs")
+    assert upsert.read_jobs(spark, table, states) is None
     upsert.merge_batch(spark, table, b1, states, batch_id="b1")
     upsert.merge_batch(spark, table, b2, states, batch_id="b2")
-    first = sorted(upsert.read_keyed(spark, table).collect())
+    first = sorted(upsert.read_jobs(spark, table, states).collect())
     assert upsert.merge_batch(spark, table, b2, states, batch_id="b2") is None
     upsert.merge_batch(spark, table, b2, states, batch_id="b2", skip_seen=False)
-    again = sorted(upsert.read_keyed(spark, table).collect())
-    assert first == again
+    assert sorted(upsert.read_jobs(spark, table, states).collect()) == first
     assert [(r.queue_id, r.final_status) for r in first] == [(1, " done"), (2, "RUNNING")]
+    upsert.compact_jobs(spark, table, states)
+    b3 = batch([(2, "DONE", "2024-02-01 00:00:00", "b3")])
+    upsert.merge_batch(spark, table, b3, states, batch_id="b3")
+    after = {r.queue_id: r.final_status for r in upsert.read_jobs(spark, table, states).collect()}
+    assert after == {1: " done", 2: "DONE"}
+    os.makedirs(os.path.join(table, "d000000099-abcdef"))  # an unfinished delta is never read
+    assert {r.queue_id for r in upsert.read_jobs(spark, table, states).collect()} == {1, 2}
 
 
 class Stop(Exception):
