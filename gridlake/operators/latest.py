@@ -78,17 +78,6 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame, job_states: DataFrame) -> DataFrame:
-    """Upsert: the winning version per queue_id over the stored table and a new batch.
-
-    An incoming version replaces the stored one when it has a later
-    last_update, or the same one and a higher status ordinal. Merging the same
-    batch again changes nothing.
-    """
-    cols = current.columns
-    return job_info_latest(current.unionByName(incoming.select(*cols)), job_states)
-
-
 def job_info_history(job_info: DataFrame, job_states: DataFrame) -> DataFrame:
     """Version history per job with validity intervals.
 

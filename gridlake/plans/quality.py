@@ -268,3 +268,54 @@ b AS (
 )
 SELECT * FROM b WHERE NOT in_trace OR NOT in_info OR trace_status IS DISTINCT FROM info_status
 """
+
+
+def trace_quality_per_batch(job_trace: DataFrame, grid_sites: DataFrame, job_states: DataFrame) -> DataFrame:
+    """Row-level rule violations of job_trace per delivered batch, to judge each load on its own.
+
+    One row per (batch, check_name) for the checks null_time, implausible_time,
+    unknown_status and unknown_site (as in the table-level report), with the
+    batch's row count; one grouped pass over the trace.
+    """
+    states = state_table(job_states).select("state_key")
+    sites = site_table(grid_sites)
+    tr = job_trace.join(states, norm_key("status") == states.state_key, "left").join(
+        sites, norm_key("site") == sites.site_key, "left"
+    )
+    checks = {
+        "null_time": F.col("finaltimestamp").isNull(),
+        "implausible_time": F.col("finaltimestamp").isNotNull() & ~plausible_millis("finaltimestamp"),
+        "unknown_status": F.col("state_key").isNull(),
+        "unknown_site": F.col("site").isNotNull() & F.col("site_key").isNull(),
+    }
+    per_batch = tr.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("total_rows"), *[_count(c).alias(k) for k, c in checks.items()]
+    )
+    rows = [F.struct(F.lit(k).alias("check_name"), F.col(k).alias("failing_rows")) for k in checks]
+    return per_batch.select("batch", "total_rows", F.explode(F.array(*rows)).alias("c")).select(
+        "batch", "c.check_name", "c.failing_rows", "total_rows"
+    )
+
+
+def trace_quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule violations of the job trace per batch folder."""
+    t = Tables(spark, tables_dir)
+    return trace_quality_per_batch(t.job_trace, t.grid_sites, t.job_states)
+
+
+TRACE_QUALITY_BY_BATCH_SQL = """
+WITH t AS (
+  SELECT t.batch, t.finaltimestamp IS NULL AS null_time,
+    t.finaltimestamp IS NOT NULL AND (t.finaltimestamp < 946684800000 OR t.finaltimestamp >= 4102444800000)
+      AS implausible_time,
+    s.state IS NULL AS unknown_status,
+    t.site IS NOT NULL AND upper(trim(t.site)) NOT IN (SELECT upper(trim(site)) FROM grid_sites) AS unknown_site
+  FROM job_trace t LEFT JOIN job_states s ON upper(trim(t.status)) = s.state
+)
+SELECT batch, c AS check_name, failing_rows, total_rows FROM (
+  SELECT batch, count(*) AS total_rows, count(*) FILTER (WHERE null_time) AS null_time,
+    count(*) FILTER (WHERE implausible_time) AS implausible_time,
+    count(*) FILTER (WHERE unknown_status) AS unknown_status, count(*) FILTER (WHERE unknown_site) AS unknown_site
+  FROM t GROUP BY batch
+) UNPIVOT (failing_rows FOR c IN (null_time, implausible_time, unknown_status, unknown_site))
+"""

@@ -25,6 +25,7 @@ CASES = {
     "queue_wait_percentiles": (job_trace.queue_wait_percentiles, job_trace.QUEUE_WAIT_PERCENTILES_SQL),
     "quarantine_bad_trace_rows": (quality.quarantine_bad_trace_rows, quality.QUARANTINE_BAD_TRACE_ROWS_SQL),
     "data_quality_report": (quality.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
+    "trace_quality_by_batch": (quality.trace_quality_by_batch, quality.TRACE_QUALITY_BY_BATCH_SQL),
     "unknown_sites": (quality.unknown_sites, quality.UNKNOWN_SITES_SQL),
     "orphan_jdls": (quality.orphan_jdls, quality.ORPHAN_JDLS_SQL),
     "trace_info_reconcile": (quality.trace_info_reconcile, quality.TRACE_INFO_RECONCILE_SQL),
