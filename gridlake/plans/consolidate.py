@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridlake.functions.time import with_year_month
 from gridlake.sinks.tables import WriteResult, write_table
-from gridlake.sources.batches import BatchScan, drop_empty_batches, scan_batches, scan_report, union_batches
+from gridlake.sources.batches import (
+    BatchScan,
+    drop_empty_batches,
+    read_alike,
+    scan_batches,
+    scan_report,
+    union_batches,
+)
 
 PARTITION_COLUMNS = ("year", "month")
 
@@ -59,7 +66,11 @@ def combined_batches(
     usable = drop_empty_batches(scans)
     if not usable:
         return scans, None
-    frames = [s.frame for s in usable]
+    combined = read_alike(spark, usable)
+    if combined is not None:
+        frames = [combined]
+    else:
+        frames = [s.frame for s in usable]
     if time_col is not None:
         frames = [with_year_month(f, time_col, unit, tz) for f in frames]
     return scans, union_batches(frames, by=by)

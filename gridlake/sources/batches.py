@@ -31,6 +31,7 @@ class BatchScan:
     rows: int | None
     error: str | None
     frame: DataFrame | None
+    path: str | None = None
 
 
 def batch_path(root: str, folder: str, pattern: str = "data/*.parquet") -> str:
@@ -47,6 +48,7 @@ def _has_column(df: DataFrame, name: str) -> bool:
 
 
 def _scan_one(spark, root, folder, pattern, required_column) -> BatchScan:
+    path = batch_path(root, folder, pattern)
     try:
         df = scan_batch(spark, root, folder, pattern)
         rows = df.count()
@@ -58,7 +60,7 @@ def _scan_one(spark, root, folder, pattern, required_column) -> BatchScan:
         return BatchScan(folder, "empty", 0, None, None)
     if required_column and not _has_column(df, required_column):
         return BatchScan(folder, "skipped", None, f"column {required_column!r} is missing", None)
-    return BatchScan(folder, "ok", rows, None, df)
+    return BatchScan(folder, "ok", rows, None, df, path)
 
 
 def scan_batches(
@@ -151,3 +153,19 @@ def union_batches(frames: Sequence[DataFrame], by: str = "position") -> DataFram
                 raise ValueError(f"batches differ in columns: {sorted(names ^ other)}")
         return reduce(lambda a, b: a.unionByName(b), frames)
     raise ValueError("by must be 'position' or 'name'")
+
+
+def read_alike(spark: SparkSession, scans: Sequence[BatchScan]) -> DataFrame | None:
+    """One scan over all folders when they share one schema (same names and types in order).
+
+    Then matching by name and by position agree, and a single multi-path
+    read packs small files into balanced tasks instead of planning one scan
+    per folder. Returns None when the schemas differ.
+    """
+    frames = [s.frame for s in scans]
+    if not frames:
+        return None
+    first = frames[0].schema
+    if any(f.schema != first for f in frames[1:]):
+        return None
+    return spark.read.schema(first).parquet(*[s.path for s in scans])

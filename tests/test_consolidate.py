@@ -168,3 +168,14 @@ def test_wall_clock_micros_ignore_daylight_saving_gaps(spark):
     df = spark.createDataFrame([("2024-03-10 02:30:00.000001",), ("1969-12-31 23:59:59",)], "t string")
     got = [r.us for r in df.select(ntz_epoch_micros(F.col("t").cast("timestamp_ntz")).alias("us")).collect()]
     assert got == [1710037800000001, -1000000]
+
+
+def test_alike_folders_are_read_in_one_scan(spark, root):
+    from gridlake.plans.consolidate import combined_batches
+
+    for i in range(5):
+        write_batch(spark, root, f"b{i}", [(i, 1, 1706745600000 + i, "A")])
+    scans, df = combined_batches(spark, root, [f"b{i}" for i in range(5)], time_col="finaltimestamp", unit="ms")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
+    assert sorted(r.id for r in df.collect()) == [0, 1, 2, 3, 4]
