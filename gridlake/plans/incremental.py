@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -76,11 +77,18 @@ def _move_staged(spark: SparkSession, staging: str, target: str, run: int) -> No
             continue
         rel = path.toUri().getPath()[len(root.toUri().getPath()):].lstrip("/")
         pending.append((path.toString(), rel.rsplit("/", 1)[0] if "/" in rel else "", name))
-    for src, part_dir, name in pending:
+    for part_dir in {p for _, p, _ in pending}:
+        fs.mkdirs(spark, fs.join(target, part_dir) if part_dir else target)
+
+    def move(item):
+        src, part_dir, name = item
         dst_dir = fs.join(target, part_dir) if part_dir else target
-        fs.mkdirs(spark, dst_dir)
         fs.rename(spark, src, fs.join(dst_dir, f"run{run:06d}-{name}"))
 
+    # Renames are metadata calls (copies on object stores); run them side by side.
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(move, pending))
+
 
 def _commit(spark: SparkSession, target: str, run: int, entry: dict) -> None:
     fs.write_text(spark, fs.join(_log(target), f"run-{run:06d}.committed.json"), json.dumps(entry))
