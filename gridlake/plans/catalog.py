@@ -38,7 +38,8 @@ def register_table(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(catalog, schema)}")
     name = qualified(catalog, schema, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {format} LOCATION '{location}'")
+    escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} USING {format} LOCATION '{escaped}'")
     partitioned = _is_partitioned(spark, name)
     if partitioned:
         spark.catalog.recoverPartitions(name)
