@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +49,16 @@ FROM job_trace t LEFT JOIN job_states s ON upper(trim(t.status)) = s.state
 def quarantine_trace(job_trace: DataFrame, job_states: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Write valid trace rows to ``clean_path`` and failing rows, with reason, to ``quarantine_path``.
 
-    Validation is computed once and written through one cached pass per table.
+    The validated rows are persisted (memory, spilling to disk) for the two
+    writes, so the trace is scanned and joined once; a lost executor's blocks
+    are recomputed from the source.
     """
-    checked = trace_reason(job_trace, job_states)
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), clean_path)
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    checked = trace_reason(job_trace, job_states).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(checked.where(F.col("reason").isNull()).drop("reason"), clean_path)
+        write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def quarantine_bad_trace_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
