@@ -119,9 +119,6 @@ def column_stats(df: DataFrame, cols: Sequence[str] | None = None, exact: bool =
 
 def observed_stats(spark, metrics: dict, fields: Sequence[T.StructField]) -> DataFrame:
     """Statistics from an observed write's metrics, in the layout of ``column_stats``."""
-    from pyspark.sql import Row
-
-    row = Row(**{k: metrics.get(k) for k in metrics})
     schema_fields = [T.StructField("__rows", T.LongType())]
     for i, f in enumerate(fields):
         schema_fields.append(T.StructField(f"__nn{i}", T.LongType()))
@@ -130,7 +127,7 @@ def observed_stats(spark, metrics: dict, fields: Sequence[T.StructField]) -> Dat
             schema_fields.append(T.StructField(f"__max{i}", f.dataType))
         schema_fields.append(T.StructField(f"__nd{i}", T.BinaryType()))
     names = [sf.name for sf in schema_fields]
-    one = spark.createDataFrame([tuple(row[n] for n in names)], T.StructType(schema_fields))
+    one = spark.createDataFrame([tuple(metrics.get(n) for n in names)], T.StructType(schema_fields))
     return stats_rows(one, fields, exact=False)
 
 

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridlake.functions.time import with_year_month
+from gridlake.operators.stats import observed_stats, stats_aggregates
 from gridlake.sinks.tables import WriteResult, write_table
 from gridlake.sources.batches import (
     BatchScan,
@@ -38,6 +39,7 @@ class ConsolidationResult:
     scans: list[BatchScan]
     written: bool
     write: WriteResult | None
+    stats: DataFrame | None = None
 
     def report(self, spark: SparkSession) -> DataFrame:
         return scan_report(spark, self.scans)
@@ -91,12 +93,16 @@ def consolidate(
     compression: str | None = "snappy",
     max_rows_per_file: int | None = None,
     observe: Sequence[Column] = (),
+    collect_stats: bool = False,
 ) -> ConsolidationResult:
     """Merge batch folders into the table at ``target``.
 
     With ``time_col`` the table is partitioned by ``year`` and ``month`` of
     that epoch column (``unit`` 'ms' or 's', wall clock of ``tz``); without,
-    it is written unpartitioned with the columns unchanged.
+    it is written unpartitioned with the columns unchanged. With
+    ``collect_stats`` the write also gathers column statistics of the rows
+    written (exact counts and extremes, estimated distinct counts), returned
+    as ``result.stats`` without reading the table again.
     """
     scans, combined = combined_batches(
         spark, root, folders, time_col=time_col, unit=unit, tz=tz, on_error=on_error, by=by, pattern=pattern
@@ -104,15 +110,17 @@ def consolidate(
     if combined is None:
         return ConsolidationResult(scans, False, None)
     partition_by = PARTITION_COLUMNS if time_col is not None else ()
+    aggregates = list(observe) + (stats_aggregates(combined) if collect_stats else [])
     result = write_table(
         combined,
         target,
         partition_by=partition_by,
         compression=compression,
         max_rows_per_file=max_rows_per_file,
-        observe=observe,
+        observe=aggregates,
     )
-    return ConsolidationResult(scans, True, result)
+    stats = observed_stats(spark, result.metrics, combined.schema.fields) if collect_stats else None
+    return ConsolidationResult(scans, True, result, stats)
 
 
 def consolidate_trace(spark: SparkSession, root: str, folders: Sequence[str], target: str, **kw) -> ConsolidationResult:
