@@ -65,6 +65,11 @@ def describe_table(df: DataFrame) -> list[tuple[int, str, str]]:
     return [(i + 1, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)]
 
 
+def describe_frame(df: DataFrame) -> DataFrame:
+    """``describe_table`` as a DataFrame: position, name, type."""
+    return df.sparkSession.createDataFrame(describe_table(df), "position int, name string, type string")
+
+
 def sql_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run Spark SQL over registered tables, with named parameters."""
     return spark.sql(sql, args) if args else spark.sql(sql)

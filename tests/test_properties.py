@@ -6,7 +6,6 @@ import os
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from gridlake.operators.latest import job_info_latest
 from gridlake.operators.trace import dedup_trace
