@@ -30,7 +30,11 @@ def merge_batch(
     """
     if batch_id is not None and skip_seen and batch_id in keyed.tags(spark, table_root):
         return None
-    return keyed.append_delta(job_info_latest(batch, job_states), table_root, tag=batch_id)
+
+    def reduce(df: DataFrame) -> DataFrame:
+        return job_info_latest(df, job_states)
+
+    return keyed.merge(reduce(batch), table_root, reduce, tag=batch_id)
 
 
 def read_jobs(spark: SparkSession, table_root: str, job_states: DataFrame) -> DataFrame | None:

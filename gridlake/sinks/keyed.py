@@ -67,6 +67,20 @@ def tags(spark: SparkSession, root: str) -> set[str]:
     return out
 
 
+# Live deltas after which ``merge`` compacts, bounding what a read has to reduce.
+COMPACT_AFTER = 64
+
+
+def merge(reduced: DataFrame, root: str, reduce: Reducer, tag: str | None = None,
+          compact_after: int | None = COMPACT_AFTER) -> str:
+    """Append a reduced batch; compact once more than ``compact_after`` deltas are live."""
+    path = append_delta(reduced, root, tag)
+    spark = reduced.sparkSession
+    if compact_after is not None and len(live_parts(spark, root)) > compact_after:
+        compact(spark, root, reduce)
+    return path
+
+
 def append_delta(reduced: DataFrame, root: str, tag: str | None = None, kind: str = "d") -> str:
     """Write a batch already reduced to one row per key as the next delta; return its path."""
     spark = reduced.sparkSession

@@ -111,7 +111,7 @@ def start_job_latest_status(
     in the streaming state store, and a micro-batch costs as much as its rows.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.append_delta(_latest_status_of(batch, job_states), table_root, tag=f"epoch-{batch_id}")
+        keyed.merge(_latest_status_of(batch, job_states), table_root, _reduce_latest_status, tag=f"epoch-{batch_id}")
 
     writer = trace_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -170,7 +170,7 @@ def start_site_hourly_counts(
         return _trigger(writer, available_now, processing_time).start(target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.append_delta(batch, target, tag=f"epoch-{batch_id}")
+        keyed.merge(batch, target, _reduce_window_counts, tag=f"epoch-{batch_id}")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()

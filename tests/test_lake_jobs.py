@@ -202,3 +202,20 @@ def test_analyze_and_sized_files(spark, tmp_path):
     catalog.register_table(spark, schema, "t", target)
     text = " ".join(str(r) for r in catalog.analyze_table(spark, f"{schema}.t").collect())
     assert "5000 rows" in text
+
+
+def test_keyed_table_compacts_and_keeps_winners(spark, tmp_path):
+    from gridlake.sinks import keyed
+
+    root = os.path.join(str(tmp_path), "counts")
+
+    def reduce(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    for i in range(7):
+        batch = spark.createDataFrame([(i % 3, i), (9, 1)], "k int, v int")
+        keyed.merge(reduce(batch), root, reduce, tag=f"b{i}", compact_after=2)
+        assert len(keyed.live_parts(spark, root)) <= 3
+    got = {r.k: r.v for r in keyed.read_keyed(spark, root, reduce).collect()}
+    assert got == {0: 6, 1: 4, 2: 5, 9: 1}
+    assert keyed.tags(spark, root) == {f"b{i}" for i in range(7)}
