@@ -13,7 +13,7 @@ from gridlake.functions.text import norm_key
 from gridlake.functions.time import epoch_seconds, plausible_millis
 from gridlake.operators.latest import JOB_INFO_TIE_BREAK, job_info_latest
 from gridlake.operators.lookups import site_table, state_table
-from gridlake.operators.trace import events_with_states, trace_events
+from gridlake.operators.trace import final_state_per_job
 from gridlake.session import scratch_path
 from gridlake.sinks.tables import write_table
 from gridlake.sources.tables import Tables
@@ -78,62 +78,83 @@ def _checks(table: str, agg_row: DataFrame, checks: dict[str, Column]) -> DataFr
     return agg_row.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _repeats(table: str, check: str, df: DataFrame, key: list[Column]) -> DataFrame:
-    """Rows minus distinct keys, from one grouping: null equals null, as in DISTINCT."""
-    groups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-    agg_row = groups.agg(F.sum("n").alias("__total"), F.count(F.lit(1)).alias("__distinct"))
-    agg_row = agg_row.select(F.coalesce("__total", F.lit(0)).alias("__total"), "__distinct")
-    return _checks(table, agg_row, {check: F.col("__total") - F.col("__distinct")})
-
-
 def _count(cond: Column) -> Column:
     return F.count(F.when(cond, 1))
 
 
+def _weighted(cond: Column) -> Column:
+    """Rows satisfying ``cond``, counted over distinct rows weighted by their multiplicity."""
+    return F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0))
+
+
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once with its multiplicity ``__n`` (null equals null, as in DISTINCT)."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+
+
 def quality_report(job_trace, job_info, jdl_parsed, grid_sites, job_states) -> DataFrame:
     """Rule violations per raw table, one row per (table_name, check_name).
 
-    Row-level checks are counted in one pass per table; repeat checks count
-    the groups of one grouping (so each is a single shuffle).
+    Each table is scanned once: it is first grouped into distinct rows with
+    their multiplicities (map-side combined, so heavily repeated rows shrink
+    before the shuffle), and every check is counted over that grouping,
+    weighted by multiplicity.
     """
     states = state_table(job_states).select("state_key")
     sites = site_table(grid_sites)
 
-    def site_unknown(df):
+    def with_site_check(df):
         return df.join(sites, norm_key("site") == sites.site_key, "left").withColumn(
             "__unknown_site", F.col("site").isNotNull() & F.col("site_key").isNull()
         )
 
-    tr = site_unknown(job_trace.join(states, norm_key("status") == states.state_key, "left"))
-    trace_row_checks = _checks("job_trace", tr.agg(
-        F.count(F.lit(1)).alias("__total"),
-        _count(F.col("finaltimestamp").isNull()).alias("null_time"),
-        _count(F.col("finaltimestamp").isNotNull() & ~plausible_millis("finaltimestamp")).alias("implausible_time"),
-        _count(F.col("state_key").isNull()).alias("unknown_status"),
-        _count(F.col("__unknown_site")).alias("unknown_site"),
-    ), {k: F.col(k) for k in ("null_time", "implausible_time", "unknown_status", "unknown_site")})
-    trace_rows = _repeats("job_trace", "repeated_rows", job_trace, [F.col(f"`{c}`") for c in job_trace.columns])
-    trace_evts = _repeats("job_trace", "repeated_events", job_trace,
-                          [F.col("queue_id"), F.col("finaltimestamp"), norm_key("status").alias("s")])
+    tr = with_site_check(_distinct_rows(job_trace).join(states, norm_key("status") == states.state_key, "left"))
+    trace_checks = _checks("job_trace", tr.agg(
+        F.sum("__n").alias("__total"),
+        F.count(F.lit(1)).alias("__distinct"),
+        _weighted(F.col("finaltimestamp").isNull()).alias("null_time"),
+        _weighted(F.col("finaltimestamp").isNotNull() & ~plausible_millis("finaltimestamp")).alias("implausible_time"),
+        _weighted(F.col("state_key").isNull()).alias("unknown_status"),
+        _weighted(F.col("__unknown_site")).alias("unknown_site"),
+    ), {
+        "null_time": F.col("null_time"),
+        "implausible_time": F.col("implausible_time"),
+        "unknown_status": F.col("unknown_status"),
+        "unknown_site": F.col("unknown_site"),
+        "repeated_rows": F.col("__total") - F.col("__distinct"),
+    })
+    events = tr.groupBy("queue_id", "finaltimestamp", norm_key("status").alias("__s")).agg(F.sum("__n").alias("__n"))
+    trace_events = _checks("job_trace", events.agg(
+        F.sum("__n").alias("__total"), F.count(F.lit(1)).alias("__distinct")
+    ), {"repeated_events": F.col("__total") - F.col("__distinct")})
 
     secs = epoch_seconds("job_submit_timestamp", "s")
-    ji = site_unknown(job_info)
-    info_row_checks = _checks("job_info", ji.agg(
-        F.count(F.lit(1)).alias("__total"),
-        _count(F.col("job_submit_timestamp").isNull()).alias("null_time"),
-        _count(F.col("job_submit_timestamp").isNotNull() & ~plausible_millis(secs * 1000)).alias("implausible_time"),
-        _count(F.col("__unknown_site")).alias("unknown_site"),
-    ), {k: F.col(k) for k in ("null_time", "implausible_time", "unknown_site")})
-    info_rows = _repeats("job_info", "repeated_rows", job_info, [F.col(f"`{c}`") for c in job_info.columns])
-    info_keys = _repeats("job_info", "repeated_keys", job_info, [F.col("queue_id")])
-
-    known = job_info.select("queue_id").distinct().withColumn("__known", F.lit(True))
-    jd = jdl_parsed.join(known, "queue_id", "left")
-    jdl_orphans = _checks("jdl_parsed", jd.agg(
-        F.count(F.lit(1)).alias("__total"), _count(F.col("__known").isNull()).alias("orphan")
-    ), {"orphan": F.col("orphan")})
-    jdl_rows = _repeats("jdl_parsed", "repeated_rows", jdl_parsed, [F.col(f"`{c}`") for c in jdl_parsed.columns])
-    parts = [trace_row_checks, trace_rows, trace_evts, info_row_checks, info_rows, info_keys, jdl_rows, jdl_orphans]
+    ji = with_site_check(_distinct_rows(job_info))
+    info_checks = _checks("job_info", ji.agg(
+        F.sum("__n").alias("__total"),
+        F.count(F.lit(1)).alias("__distinct"),
+        _weighted(F.col("job_submit_timestamp").isNull()).alias("null_time"),
+        _weighted(F.col("job_submit_timestamp").isNotNull() & ~plausible_millis(secs * 1000)).alias("implausible_time"),
+        _weighted(F.col("__unknown_site")).alias("unknown_site"),
+    ), {
+        "null_time": F.col("null_time"),
+        "implausible_time": F.col("implausible_time"),
+        "unknown_site": F.col("unknown_site"),
+        "repeated_rows": F.col("__total") - F.col("__distinct"),
+    })
+    keys = ji.groupBy("queue_id").agg(F.sum("__n").alias("__n"))
+    info_keys = _checks("job_info", keys.agg(
+        F.sum("__n").alias("__total"), F.count(F.lit(1)).alias("__distinct")
+    ), {"repeated_keys": F.col("__total") - F.col("__distinct")})
+
+    known = keys.select("queue_id").withColumn("__known", F.lit(True))
+    jd = _distinct_rows(jdl_parsed).join(known, "queue_id", "left")
+    jdl_checks = _checks("jdl_parsed", jd.agg(
+        F.sum("__n").alias("__total"),
+        F.count(F.lit(1)).alias("__distinct"),
+        _weighted(F.col("__known").isNull()).alias("orphan"),
+    ), {"repeated_rows": F.col("__total") - F.col("__distinct"), "orphan": F.col("orphan")})
+    parts = [trace_checks, trace_events, info_checks, info_keys, jdl_checks]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -221,15 +242,13 @@ GROUP BY queue_id
 
 
 def reconcile(job_trace: DataFrame, job_info: DataFrame, job_states: DataFrame) -> DataFrame:
-    """Jobs whose trace and job record disagree on the outcome or exist in only one of them."""
-    ev = events_with_states(trace_events(job_trace), job_states)
-    is_final = F.coalesce(F.col("state_is_final"), F.lit(False))
-    traced_final = ev.groupBy("queue_id").agg(
-        F.max_by(F.when(is_final, F.col("status")),
-                 F.when(is_final, F.struct("finaltimestamp", "state_ordinal"))).alias("trace_status")
-    )
-    traced = job_trace.select("queue_id").distinct().join(traced_final, "queue_id", "left").withColumn(
-        "in_trace", F.lit(True)
+    """Jobs whose trace and job record disagree on the outcome or exist in only one of them.
+
+    The traced outcome is the final state per traced job (one pass over the
+    trace); the recorded one is the current record's status.
+    """
+    traced = final_state_per_job(job_trace, job_states).select(
+        "queue_id", F.col("final_status").alias("trace_status"), F.lit(True).alias("in_trace")
     )
     info = job_info_latest(job_info, job_states, []).select(
         "queue_id", norm_key("final_status").alias("info_status"), F.lit(True).alias("in_info")
