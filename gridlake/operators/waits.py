@@ -20,14 +20,16 @@ def queue_waits(job_trace: DataFrame) -> DataFrame:
     rows = job_trace.where(F.col("finaltimestamp").isNotNull()).select(
         "queue_id", "finaltimestamp", norm_key("status").alias("status"), norm_key("site").alias("site")
     )
-    starts = rows.where(F.col("status") == "STARTED")
-    first_start = starts.groupBy("queue_id").agg(
-        F.min_by(F.struct("finaltimestamp", "site"), F.struct("finaltimestamp", F.col("site").isNull())).alias("s")
-    )
-    inserted = rows.where(F.col("status") == "INSERTING").groupBy("queue_id").agg(
-        F.min("finaltimestamp").alias("inserted_ms")
-    )
-    jobs = inserted.join(first_start, "queue_id").select(
+    started = F.col("status") == "STARTED"
+    # One aggregation per job: the first INSERTING time, and the first STARTED
+    # row (earliest, a non-null site first); other rows have no ordering value.
+    jobs = rows.groupBy("queue_id").agg(
+        F.min(F.when(F.col("status") == "INSERTING", F.col("finaltimestamp"))).alias("inserted_ms"),
+        F.min_by(
+            F.when(started, F.struct("finaltimestamp", "site")),
+            F.when(started, F.struct("finaltimestamp", F.col("site").isNull())),
+        ).alias("s"),
+    ).where(F.col("inserted_ms").isNotNull() & F.col("s").isNotNull()).select(
         "queue_id",
         "inserted_ms",
         F.col("s.finaltimestamp").alias("started_ms"),
