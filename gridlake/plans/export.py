@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake import fs
@@ -19,6 +21,7 @@ def export_schema(
     catalog: str | None = None,
     limit: int | None = 10,
     overwrite: bool = False,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Write ``<out_dir>/<table>.csv`` for each table of the schema; report rows written per table.
 
@@ -29,12 +32,14 @@ def export_schema(
     """
     if limit is not None and limit < 0:
         raise ValueError(f"row limit must be 0 (all rows) or positive, got {limit}")
-    report = []
-    for name in list_tables(spark, schema, catalog):
+    def export_one(name: str) -> tuple[str, int | None, str]:
         try:
             df = limit_rows(spark.table(qualified(catalog, schema, name)), limit)
-            rows = export_csv(df, fs.join(out_dir, f"{name}.csv"), overwrite=overwrite)
-            report.append((name, rows, "ok"))
+            return name, export_csv(df, fs.join(out_dir, f"{name}.csv"), overwrite=overwrite), "ok"
         except Exception:  # a bad table is reported and the export goes on
-            report.append((name, None, "failed"))
+            return name, None, "failed"
+
+    # Tables are exported as concurrent Spark jobs; the report keeps the listing order.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(export_one, list_tables(spark, schema, catalog)))
     return spark.createDataFrame(report, REPORT_SCHEMA)

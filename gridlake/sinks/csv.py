@@ -61,7 +61,7 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, overwrite: b
     out = csv_ready(df)
     if single_file:
         out = out.coalesce(1)
-    obs = Observation("csv_rows")
+    obs = Observation()
     mode = "overwrite" if overwrite else "errorifexists"
     out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
     return int(obs.get["rows"])

@@ -78,7 +78,7 @@ def write_table(
         out = out.hint("rebalance", *partition_by)
     observation = None
     if observe:
-        observation = Observation("write_stats")
+        observation = Observation()
         out = out.observe(observation, *observe)
     if not staged:
         _writer(out, partition_by, format, compression, max_rows_per_file).save(path)
