@@ -219,3 +219,18 @@ def test_keyed_table_compacts_and_keeps_winners(spark, tmp_path):
     got = {r.k: r.v for r in keyed.read_keyed(spark, root, reduce).collect()}
     assert got == {0: 6, 1: 4, 2: 5, 9: 1}
     assert keyed.tags(spark, root) == {f"b{i}" for i in range(7)}
+
+
+def test_object_store_settings(spark):
+    from gridlake.sources.object_store import apply_object_store_conf, object_store_conf
+
+    # Endpoint and keys below are made up for the test.
+    conf = object_store_conf("http://minio.local:9000", "us-east-1", "test-access", "test-secret")
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://minio.local:9000"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    apply_object_store_conf(spark, conf)
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    assert hconf.get("fs.s3a.endpoint.region") == "us-east-1"
+    for key in conf:
+        hconf.unset(key.removeprefix("spark.hadoop."))
