@@ -60,6 +60,11 @@ def list_tables(spark: SparkSession, schema: str = "default", catalog: str | Non
     return sorted(r.tableName for r in rows)
 
 
+def list_tables_frame(spark: SparkSession, schema: str = "default", catalog: str | None = None) -> DataFrame:
+    """``list_tables`` as a DataFrame with one ``table_name`` column."""
+    return spark.createDataFrame([(n,) for n in list_tables(spark, schema, catalog)], "table_name string")
+
+
 def describe_table(df: DataFrame) -> list[tuple[int, str, str]]:
     """(position from 1, column name, SQL type in lower case) in table order."""
     return [(i + 1, f.name, f.dataType.simpleString().lower()) for i, f in enumerate(df.schema.fields)]

@@ -34,6 +34,8 @@ def test_registration_recovers_partitions_and_rereads(spark, tmp_path):
     assert spark.table(f"{schema}.trace").count() == 3
     spark.range(1).createOrReplaceTempView("tmp_view_not_listed")
     assert catalog.list_tables(spark, schema) == ["trace"]
+    assert [r.table_name for r in catalog.list_tables_frame(spark, schema).collect()] == ["trace"]
+    assert [r.name for r in catalog.describe_frame(spark.table(f"{schema}.trace")).collect()][-2:] == ["year", "month"]
     pruned = catalog.month_slice(spark, target, 2024, 2)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
