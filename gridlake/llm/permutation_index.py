@@ -21,7 +21,7 @@ from gridlake.sources.tables import read_table
 #: Pivots are drawn from this many rows, chosen by a hash of their id.
 PIVOTS, PIVOT_ROWS = 128, 1024
 #: Pivots in a representation, files a vector is posted in, and files a query reads at least.
-ORDER, POSTED, READ = 24, 4, 16
+ORDER, POSTED, READ = 64, 8, 20
 #: Entries that are searched together, and how many of them get their true distance measured.
 BLOCK, MEASURED = 4096, 512
 
@@ -45,7 +45,7 @@ def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The pivots nearest to each vector, nearest first."""
     distance = (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T
-    return np.argsort(distance, axis=1, kind="stable")[:, :ORDER].astype(np.int32)
+    return np.argsort(distance, axis=1, kind="stable")[:, :ORDER].astype(np.int16)
 
 
 def represent(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -55,15 +55,16 @@ def represent(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 order = nearest_pivots(matrix(batch.column("embedding")), pivots)
-                yield batch.append_column("pivots", pa.array(list(order), pa.list_(pa.int32())))
+                yield batch.append_column("pivots", pa.array(list(order), pa.list_(pa.int16())))
 
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(run, "vec_id long, embedding array<double>, pivots array<int>")
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(run, f"vec_id long, embedding {kind}, pivots array<smallint>")
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(float)
 
 
 def footrule(query: np.ndarray, orders: np.ndarray, pivots: int) -> np.ndarray:
@@ -96,14 +97,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVO
                         rows += [i] * -(-sizes[file] // BLOCK)
                         read += [(file, b) for b in range(-(-sizes[file] // BLOCK))]
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield taken.append_column("file", pa.array([f for f, _ in read], pa.int32())).append_column("block", pa.array([b for _, b in read], pa.int64()))
+            yield taken.append_column("file", pa.array([f for f, _ in read], pa.int16())).append_column("block", pa.array([b for _, b in read], pa.int64()))
 
     def look(asked: pa.Table, posted: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
         if asked.num_rows and posted.num_rows:
             posted = posted.sort_by("vec_id")
-            ids, vectors, orders = posted["vec_id"].to_numpy(), matrix(posted["embedding"]), matrix(posted["pivots"])
-            for query, vector, order in zip(asked["vec_id"].to_pylist(), matrix(asked["embedding"]), matrix(asked["pivots"])):
+            ids, vectors, orders = posted["vec_id"].to_numpy(), matrix(posted["embedding"]), matrix(posted["pivots"]).astype(int)
+            for query, vector, order in zip(asked["vec_id"].to_pylist(), matrix(asked["embedding"]), matrix(asked["pivots"]).astype(int)):
                 near = np.argsort(footrule(order, orders, pivots), kind="stable")[: MEASURED + 1]
                 near = near[ids[near] != query]
                 distance = np.sqrt(((vectors[near] - vector) ** 2).sum(axis=1))
@@ -112,7 +113,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, pivots: int = PIVO
         q, v, s = zip(*out) if out else ((), (), ())
         return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()), "score": pa.array(s, pa.float64())})
 
-    asked = queries.mapInArrow(files, "vec_id long, embedding array<double>, pivots array<int>, file int, block long")
+    kind = index.schema["embedding"].dataType.simpleString()
+    asked = queries.mapInArrow(files, f"vec_id long, embedding {kind}, pivots array<smallint>, file smallint, block long")
     found = asked.groupBy("file", "block").cogroup(posts.groupBy("file", "block")).applyInArrow(look, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))

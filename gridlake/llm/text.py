@@ -15,11 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.session import scratch_path
 
 U64 = np.uint64
 SLICE_BYTES = 4 << 20
+#: Rows up to which a table of ids is broadcast; larger ones are joined by shuffling.
+BROADCAST_ROWS = 500_000
 
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = np.zeros(256, bool)
@@ -37,6 +40,11 @@ def materialize(df: DataFrame, tag: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def by_id(docs: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the materialized table ``other`` to texts on ``doc_id`` without moving the texts if it is small."""
+    return docs.join(F.broadcast(other) if other.count() <= BROADCAST_ROWS else other, "doc_id", how)
+
+
 @dataclass
 class Texts:
     """UTF-8 bytes of consecutive texts; text ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
