@@ -163,7 +163,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, "text", 6 * SLICE_BYTES):
+        for batch, texts in slices(batches, "text", 3 * SLICE_BYTES):
             parts = []
             for part, inner in slices(iter([batch]), "text"):
                 words = split_words(inner, NOT_LETTER)
@@ -173,11 +173,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 for i in np.flatnonzero(~lettered & (np.diff(words.first) > 0)):
                     lettered[i] = any(map(str.isalpha, part.column("text")[i].as_py()))
                 base = np.repeat(leads[inner.offsets[:-1]], np.diff(words.first))
-                parts.append((np.diff(words.first), lettered, score_words(model, inner, words), words.end - words.start, leads[words.start] - base, leads[words.end] - base))
+                parts.append((np.diff(words.first), lettered, score_words(model, inner, words), *(x.astype(np.int32) for x in (words.end - words.start, leads[words.start] - base, leads[words.end] - base))))
             n_words, lettered, scores, size, start, end = (np.concatenate(x) for x in zip(*parts))
             first = np.append(0, np.cumsum(n_words))
             path = best_paths(scores, first)
-            row = np.repeat(np.arange(len(texts)), n_words)
+            row = np.repeat(np.arange(len(texts), dtype=np.int32), n_words)
             k = len(model.languages)
             weight = np.bincount(row * k + path, size, len(texts) * k).reshape(-1, k)
             known = lettered & (n_words > 0)

@@ -159,7 +159,7 @@ class PieceCache:
     their slot, so forgetting costs time and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], slots: int = 1 << 22, pool: int = 1 << 24):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], slots: int = 1 << 21, pool: int = 1 << 23):
         self.encode = encode
         self.keys = np.zeros(slots, U64)
         self.begin = np.zeros(slots, np.int32)
