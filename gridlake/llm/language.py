@@ -163,7 +163,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, "text", 3 * SLICE_BYTES):
+        for batch, texts in slices(batches, "text", 8 * SLICE_BYTES):
             parts = []
             for part, inner in slices(iter([batch]), "text"):
                 words = split_words(inner, NOT_LETTER)

@@ -1,7 +1,7 @@
 """Whole-batch text handling on Arrow buffers: slicing, word splitting, hashing and encoding caches.
 
 The helpers work on the UTF-8 bytes of many texts at once, so a task never builds a
-Python object per word. Batches are cut into slices of a few megabytes to bound memory;
+Python object per word. Batches are cut into slices of about a megabyte to bound memory;
 a text longer than that forms a slice of its own and is never cut.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gridlake.session import scratch_path
 
 U64 = np.uint64
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Rows up to which a table of ids is broadcast; larger ones are joined by shuffling.
 BROADCAST_ROWS = 500_000
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm.text import Texts, slices
+from gridlake.llm.text import SLICE_BYTES, Texts, slices
 from gridlake.llm.transducer import SPACE_MARK, CountingTransducer
 from gridlake.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def token_counts(docs: DataFrame, model: str, limit: int = 4096) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` of each row of ``docs`` (null text: empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches, "text"):
+        for batch, texts in slices(batches, "text", 4 * SLICE_BYTES):
             ids = batch.column("doc_id").cast(pa.int64())
             yield pa.RecordBatch.from_pydict({"doc_id": ids, "n_bytes": texts.sizes, "n_tokens": count_tokens(transducer(model), texts)})
 
