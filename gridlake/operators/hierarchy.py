@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridlake.session import checkpoint_dir
 
 
-def split_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def split_roots(links: DataFrame) -> DataFrame:
     """Root and depth per job from (queue_id, split_parent) links, one link per job.
 
     A job is a root when its split_parent is null or names a job without a
@@ -26,7 +26,9 @@ def split_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = links.sparkSession
     checkpoint_dir(spark)
     ids = links.select(F.col("queue_id").alias("pid")).withColumn("__known", F.lit(True))
-    start = links.join(ids, links.split_parent == ids.pid, "left").select(
+    # Jobs without a parent are roots already; their null keys would all meet in one task.
+    subjobs = links.where("split_parent IS NOT NULL").join(ids, F.col("split_parent") == F.col("pid"), "left")
+    start = subjobs.unionByName(links.where("split_parent IS NULL"), allowMissingColumns=True).select(
         "queue_id",
         F.when(F.col("__known").isNull(), F.col("queue_id")).otherwise(F.col("split_parent")).alias("ptr"),
         F.when(F.col("__known").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("depth"),
@@ -36,9 +38,7 @@ def split_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = start
     resolved_before = state.where("done").count()
     total = state.count()
-    for _ in range(max_rounds):
-        if resolved_before == total:
-            break
+    while resolved_before < total:
         nxt = state.select(
             F.col("queue_id").alias("n_id"), F.col("ptr").alias("n_ptr"),
             F.col("depth").alias("n_depth"), F.col("done").alias("n_done"),

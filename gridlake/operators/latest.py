@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.text import norm_key
 from gridlake.operators.lookups import state_table
-from gridlake.operators.ordered import range_sorted, rank_within_key, with_next
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
@@ -82,9 +81,7 @@ def job_info_history(job_info: DataFrame, job_states: DataFrame) -> DataFrame:
     """Version history per job with validity intervals.
 
     Exact repeats (ignoring the batch they came in) collapse into one version.
-    Versions are numbered from 1 by last_update, then status ordinal. Numbers
-    and successors come from balanced sorted ranges, so a job with a huge
-    number of versions is spread over many tasks.
+    Versions are numbered from 1 by last_update, then status ordinal.
     """
     versions = job_info.drop("batch").distinct()
     states, rank = status_rank(F.col("final_status"), job_states)
@@ -92,17 +89,15 @@ def job_info_history(job_info: DataFrame, job_states: DataFrame) -> DataFrame:
     data_cols = [c for c in versions.columns if c not in ("queue_id", "last_update", "final_status")]
     order = [F.col("last_update").asc_nulls_first(), F.col("__rank").asc(), F.col("final_status").asc_nulls_first(),
              *[F.col(c).asc_nulls_first() for c in data_cols]]
-    tagged = range_sorted(ranked.select("queue_id", "last_update", "final_status", "__rank", *data_cols),
-                          ["queue_id"], order)
-    numbered = with_next(rank_within_key(tagged, ["queue_id"]), ["queue_id"], ["last_update"])
-    return numbered.select(
+    in_order = Window.partitionBy("queue_id").orderBy(*order)
+    return ranked.select(
         "queue_id",
-        F.col("rank").cast("int").alias("version_no"),
+        F.row_number().over(in_order).alias("version_no"),
         "final_status",
         "last_update",
         F.col("last_update").alias("valid_from"),
-        F.col("next_last_update").alias("valid_to"),
-        (~F.col("has_next")).alias("is_current"),
+        F.lead("last_update").over(in_order).alias("valid_to"),
+        F.lead(F.lit(1)).over(in_order).isNull().alias("is_current"),
     )
 
 

@@ -9,14 +9,13 @@ before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.text import norm_key
 from gridlake.functions.time import epoch_millis_to_ntz
 from gridlake.operators.latest import first_per_key
 from gridlake.operators.lookups import state_table
-from gridlake.operators.ordered import range_sorted, with_next
 
 EVENT_KEY = ("queue_id", "finaltimestamp", "status")
 
@@ -160,16 +159,13 @@ def status_transitions(job_trace: DataFrame, job_states: DataFrame) -> DataFrame
     """Counts of consecutive (from_status, to_status) event pairs over all jobs.
 
     Events of a job are ordered by time, then status ordinal (unknown first),
-    then status text. Consecutive events are found over balanced sorted
-    ranges rather than one task per job, so a job with a huge trace does not
-    stall one task.
+    then status text.
     """
     ev = events_with_states(trace_events(job_trace), job_states).withColumn(
         "__rank", _rank(F.col("state_ordinal"))
     )
-    tagged = range_sorted(ev, ["queue_id"], [F.col("finaltimestamp").asc(), F.col("__rank").asc(),
-                                             F.col("status").asc()])
-    pairs = with_next(tagged, ["queue_id"], ["status"]).where("has_next")
+    in_order = Window.partitionBy("queue_id").orderBy("finaltimestamp", "__rank", "status")
+    pairs = ev.withColumn("next_status", F.lead("status").over(in_order)).where("next_status IS NOT NULL")
     return pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions")
     )

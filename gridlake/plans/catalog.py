@@ -33,10 +33,13 @@ def register_table(
 ) -> bool:
     """Bind ``schema.table`` to the table files at ``location``; return whether it is partitioned.
 
-    A previous binding of the same name is replaced (the files stay).
+    A previous binding of the same name is replaced (the files stay). A managed table of that name is
+    refused, because dropping it would delete its files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(catalog, schema)}")
     name = qualified(catalog, schema, table)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     escaped = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} USING {format} LOCATION '{escaped}'")

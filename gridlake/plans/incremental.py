@@ -24,6 +24,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gridlake import fs
 from gridlake.plans.consolidate import PARTITION_COLUMNS, TRACE_TIME, combined_batches
@@ -83,7 +84,8 @@ def _move_staged(spark: SparkSession, staging: str, target: str, run: int) -> No
     def move(item):
         src, part_dir, name = item
         dst_dir = fs.join(target, part_dir) if part_dir else target
-        fs.rename(spark, src, fs.join(dst_dir, f"run{run:06d}-{name}"))
+        if not fs.rename(spark, src, fs.join(dst_dir, f"run{run:06d}-{name}")):
+            raise OSError(f"{src} can't be moved into {dst_dir}; the next run tries again")
 
     # Renames are metadata calls (copies on object stores); run them side by side.
     with ThreadPoolExecutor(max_workers=16) as pool:
@@ -123,6 +125,14 @@ def ingest_new_folders(
     run = max(_runs(spark, target), default=0) + 1
     staging = fs.join(target, STAGING_DIR, f"run-{run:06d}-{uuid.uuid4().hex[:12]}")
     scans, combined = combined_batches(spark, root, new, time_col=time_col, unit=unit, tz=tz)
+    if combined is not None and done:
+        # Later folders follow the table's columns by position, as folders consolidated together do.
+        known = [f for f in spark.read.parquet(target).schema if f.name not in PARTITION_COLUMNS]
+        own = [c for c in combined.columns if c not in PARTITION_COLUMNS]
+        if len(own) != len(known):
+            raise ValueError(f"the new folders have {len(own)} columns, the table has {len(known)}")
+        aligned = [F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(own, known)]
+        combined = combined.select(*aligned, *PARTITION_COLUMNS)
     if combined is not None:
         write_table(combined, staging, partition_by=PARTITION_COLUMNS, staged=False)
     step("staged")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.time import epoch_ntz
 from gridlake.operators import trace as T
-from gridlake.operators.ordered import range_sorted, rank_within_key
 from gridlake.operators.waits import QUEUE_WAITS_SQL, queue_waits, running_intervals
 from gridlake.sources.tables import Tables
 
@@ -58,22 +57,17 @@ def job_state_as_of(spark: SparkSession, tables_dir: str, as_of_ms: int = AS_OF_
 def wait_percentiles(waits: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 95th percentile of wait_s per site and month.
 
-    Each wait's rank inside its group is found over balanced sorted ranges
-    (a group larger than one task's share is split across tasks), then only
-    the two rows at the wanted ranks are kept.
+    Equal waits are counted before they are ordered, so a group costs as much as it has different waits.
     """
     g = ["site", "year", "month"]
-    tagged = range_sorted(waits.select(*g, "queue_id", "wait_s"), g,
-                          [F.col("wait_s").asc(), F.col("queue_id").asc()])
-    ranked = rank_within_key(tagged, g)
+    counts = waits.groupBy(*g, "wait_s").agg(F.count("*").alias("n"))
+    group = Window.partitionBy(*g)
+    upto = counts.select(*g, "wait_s", F.sum("n").over(group.orderBy("wait_s")).alias("upto"), F.sum("n").over(group).alias("jobs"))
     # Nearest rank ceil(p * jobs), in integer arithmetic so no rounding can shift it.
-    r50 = F.call_function("div", F.col("key_rows") * 50 + 99, F.lit(100))
-    r95 = F.call_function("div", F.col("key_rows") * 95 + 99, F.lit(100))
-    picked = ranked.where((F.col("rank") == r50) | (F.col("rank") == r95))
-    return picked.groupBy(*g).agg(
-        F.first("key_rows").alias("jobs"),
-        F.max(F.when(F.col("rank") == r50, F.col("wait_s"))).alias("p50_wait_s"),
-        F.max(F.when(F.col("rank") == r95, F.col("wait_s"))).alias("p95_wait_s"),
+    return upto.groupBy(*g).agg(
+        F.first("jobs").alias("jobs"),
+        F.min(F.expr("IF(upto >= (jobs * 50 + 99) DIV 100, wait_s, NULL)")).alias("p50_wait_s"),
+        F.min(F.expr("IF(upto >= (jobs * 95 + 99) DIV 100, wait_s, NULL)")).alias("p95_wait_s"),
     )
 
 

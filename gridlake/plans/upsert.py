@@ -15,26 +15,13 @@ from gridlake.operators.latest import job_info_latest
 from gridlake.sinks import keyed
 
 
-def merge_batch(
-    spark: SparkSession,
-    table_root: str,
-    batch: DataFrame,
-    job_states: DataFrame,
-    batch_id: str | None = None,
-    skip_seen: bool = True,
-) -> str | None:
-    """Upsert ``batch`` into the keyed table; return the delta written (None when skipped).
-
-    With ``batch_id`` and ``skip_seen``, a batch already merged is not written
-    again; writing it again would not change the table either.
-    """
-    if batch_id is not None and skip_seen and batch_id in keyed.tags(spark, table_root):
-        return None
+def merge_batch(spark: SparkSession, table_root: str, batch: DataFrame, job_states: DataFrame) -> str:
+    """Upsert ``batch`` into the keyed table; return the delta written. Merging a batch again changes nothing."""
 
     def reduce(df: DataFrame) -> DataFrame:
         return job_info_latest(df, job_states)
 
-    return keyed.merge(reduce(batch), table_root, reduce, tag=batch_id)
+    return keyed.merge(reduce(batch), table_root, reduce)
 
 
 def read_jobs(spark: SparkSession, table_root: str, job_states: DataFrame) -> DataFrame | None:

@@ -36,7 +36,7 @@ READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     # Unquoted empty fields read as null, quoted ones as empty text; a null
     # marker that never occurs keeps the two apart.
-    "nullValue": "\\N",
+    "nullValue": "\ufdd0",
 }
 
 _NESTED = (T.ArrayType, T.StructType, T.MapType)

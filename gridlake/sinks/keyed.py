@@ -19,7 +19,6 @@ single writer.
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Callable
@@ -32,17 +31,6 @@ from gridlake.sinks.tables import write_table
 Reducer = Callable[[DataFrame], DataFrame]
 
 _DELTA = re.compile(r"^(d|c)(\d{9})-([0-9a-f]+)$")
-_TAG = "_tag.json"
-
-
-def _entries(spark: SparkSession, root: str) -> list[tuple[str, int, str]]:
-    """(kind, seq, name) of committed deltas ('d') and compactions ('c'), in write order."""
-    out = []
-    for name in fs.list_dirs(spark, root):
-        m = _DELTA.match(name)
-        if m and fs.exists(spark, fs.join(root, name, "_SUCCESS")):
-            out.append((m.group(1), int(m.group(2)), name))
-    return sorted(out, key=lambda e: e[1])
 
 
 def _next_seq(spark: SparkSession, root: str) -> int:
@@ -51,44 +39,39 @@ def _next_seq(spark: SparkSession, root: str) -> int:
 
 
 def live_parts(spark: SparkSession, root: str) -> list[str]:
-    """Paths to read: the latest compaction and the deltas written after it."""
-    entries = _entries(spark, root)
-    last_c = max((seq for kind, seq, _ in entries if kind == "c"), default=0)
-    return [fs.join(root, name) for kind, seq, name in entries if seq >= last_c and (kind == "d" or seq == last_c)]
-
+    """Paths to read, in write order: the latest compaction and the deltas written after it.
 
-def tags(spark: SparkSession, root: str) -> set[str]:
-    """Tags (batch ids) of the committed deltas."""
-    out = set()
-    for _, _, name in _entries(spark, root):
-        text = fs.read_text(spark, fs.join(root, name, _TAG))
-        if text:
-            out.add(json.loads(text))
-    return out
+    Older deltas aren't looked at, so the work doesn't grow with the table's history.
+    """
+    named = sorted(((int(m.group(2)), m.group(1), n) for n in fs.list_dirs(spark, root) if (m := _DELTA.match(n))), reverse=True)
+    live = []
+    for _, kind, name in named:
+        if fs.exists(spark, fs.join(root, name, "_SUCCESS")):
+            live.append(fs.join(root, name))
+            if kind == "c":
+                break
+    return live[::-1]
 
 
 # Live deltas after which ``merge`` compacts, bounding what a read has to reduce.
 COMPACT_AFTER = 64
 
 
-def merge(reduced: DataFrame, root: str, reduce: Reducer, tag: str | None = None,
-          compact_after: int | None = COMPACT_AFTER) -> str:
+def merge(reduced: DataFrame, root: str, reduce: Reducer, compact_after: int | None = COMPACT_AFTER) -> str:
     """Append a reduced batch; compact once more than ``compact_after`` deltas are live."""
-    path = append_delta(reduced, root, tag)
+    path = append_delta(reduced, root)
     spark = reduced.sparkSession
     if compact_after is not None and len(live_parts(spark, root)) > compact_after:
         compact(spark, root, reduce)
     return path
 
 
-def append_delta(reduced: DataFrame, root: str, tag: str | None = None, kind: str = "d") -> str:
+def append_delta(reduced: DataFrame, root: str, kind: str = "d") -> str:
     """Write a batch already reduced to one row per key as the next delta; return its path."""
     spark = reduced.sparkSession
     name = f"{kind}{_next_seq(spark, root):09d}-{uuid.uuid4().hex[:12]}"
     path = fs.join(root, name)
     write_table(reduced, path, staged=False)
-    if tag is not None:
-        fs.write_text(spark, fs.join(path, _TAG), json.dumps(tag))
     return path
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from gridlake import fs
@@ -92,22 +92,34 @@ def write_table(
             fs.delete_own(spark, staging)
         raise
     metrics = dict(observation.get) if observation else {}
-    if not fs.exists(spark, path):
-        parent = path.rstrip("/").rsplit("/", 1)[0]
-        fs.mkdirs(spark, parent)
-        if fs.rename(spark, staging, path):
-            return WriteResult(path, partition_by, metrics)
-    staged_df = (
-        spark.read.format(format)
-        .schema(table_schema(df, partition_by))
-        .option("basePath", staging)
-        .load(staging)
-    )
-    _writer(staged_df, partition_by, format, compression, max_rows_per_file).save(path)
-    fs.delete_own(spark, staging)
+    swap(spark, staging, path)
     return WriteResult(path, partition_by, metrics)
 
 
+def swap(spark: SparkSession, staging: str, path: str) -> str | None:
+    """Put the folder ``staging`` in the place of ``path``; return where the replaced folder now lies.
+
+    If the new folder can't take its place, the old one is put back. The replaced folder is kept for
+    readers that still use it and for its owner to remove.
+    """
+    previous = None
+    if fs.exists(spark, path):
+        previous = fs.sibling(path, "previous")
+        if not fs.rename(spark, path, previous):
+            raise OSError(f"{path} can't be moved aside; the new table is in {staging}")
+    else:
+        fs.mkdirs(spark, path.rstrip("/").rsplit("/", 1)[0])
+    try:
+        moved = fs.rename(spark, staging, path)
+    except Exception:
+        moved = False
+    if not moved:
+        if previous:
+            fs.rename(spark, previous, path)
+        raise OSError(f"{staging} can't take the place of {path}")
+    return previous
+
+
 def rows_for_file_size(df: DataFrame, target_file_mb: int) -> int | None:
     """Rows per file that make files of about ``target_file_mb``, from the input's bytes per row.
 

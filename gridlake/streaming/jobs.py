@@ -66,7 +66,7 @@ def start_job_info_upsert(
     skipped; writing it twice would not change the table either.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_root, batch, job_states, batch_id=f"epoch-{batch_id}")
+        merge_batch(batch.sparkSession, table_root, batch, job_states)
 
     writer = info_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -111,7 +111,7 @@ def start_job_latest_status(
     in the streaming state store, and a micro-batch costs as much as its rows.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge(_latest_status_of(batch, job_states), table_root, _reduce_latest_status, tag=f"epoch-{batch_id}")
+        keyed.merge(_latest_status_of(batch, job_states), table_root, _reduce_latest_status)
 
     writer = trace_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
@@ -170,7 +170,7 @@ def start_site_hourly_counts(
         return _trigger(writer, available_now, processing_time).start(target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed.merge(batch, target, _reduce_window_counts, tag=f"epoch-{batch_id}")
+        keyed.merge(batch, target, _reduce_window_counts)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()

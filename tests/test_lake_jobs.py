@@ -132,16 +132,15 @@ def test_upsert_is_idempotent_and_compacts(spark, tmp_path):
                 (2, "DONE", "2023-12-30 00:00:00", "b2")])
     table = os.path.join(str(tmp_path), "jobs")
     assert upsert.read_jobs(spark, table, states) is None
-    upsert.merge_batch(spark, table, b1, states, batch_id="b1")
-    upsert.merge_batch(spark, table, b2, states, batch_id="b2")
+    upsert.merge_batch(spark, table, b1, states)
+    upsert.merge_batch(spark, table, b2, states)
     first = sorted(upsert.read_jobs(spark, table, states).collect())
-    assert upsert.merge_batch(spark, table, b2, states, batch_id="b2") is None
-    upsert.merge_batch(spark, table, b2, states, batch_id="b2", skip_seen=False)
+    upsert.merge_batch(spark, table, b2, states)
     assert sorted(upsert.read_jobs(spark, table, states).collect()) == first
     assert [(r.queue_id, r.final_status) for r in first] == [(1, " done"), (2, "RUNNING")]
     upsert.compact_jobs(spark, table, states)
     b3 = batch([(2, "DONE", "2024-02-01 00:00:00", "b3")])
-    upsert.merge_batch(spark, table, b3, states, batch_id="b3")
+    upsert.merge_batch(spark, table, b3, states)
     after = {r.queue_id: r.final_status for r in upsert.read_jobs(spark, table, states).collect()}
     assert after == {1: " done", 2: "DONE"}
     os.makedirs(os.path.join(table, "d000000099-abcdef"))  # an unfinished delta is never read
@@ -216,11 +215,10 @@ def test_keyed_table_compacts_and_keeps_winners(spark, tmp_path):
 
     for i in range(7):
         batch = spark.createDataFrame([(i % 3, i), (9, 1)], "k int, v int")
-        keyed.merge(reduce(batch), root, reduce, tag=f"b{i}", compact_after=2)
+        keyed.merge(reduce(batch), root, reduce, compact_after=2)
         assert len(keyed.live_parts(spark, root)) <= 3
     got = {r.k: r.v for r in keyed.read_keyed(spark, root, reduce).collect()}
     assert got == {0: 6, 1: 4, 2: 5, 9: 1}
-    assert keyed.tags(spark, root) == {f"b{i}" for i in range(7)}
 
 
 def test_object_store_settings(spark):
