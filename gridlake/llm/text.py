@@ -81,6 +81,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
             if b > a:
                 part = batch.slice(a, b - a)
                 yield part, texts_of(part.column(column))
+        pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -159,7 +160,7 @@ class PieceCache:
     their slot, so forgetting costs time and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], slots: int = 1 << 21, pool: int = 1 << 23):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], slots: int = 1 << 20, pool: int = 1 << 22):
         self.encode = encode
         self.keys = np.zeros(slots, U64)
         self.begin = np.zeros(slots, np.int32)
