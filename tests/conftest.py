@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["job_trace", "job_info", "jdl_parsed", "grid_sites", "job_states"]
+TABLES = ["job_trace", "job_info", "jdl_parsed", "job_resubmits", "grid_sites", "job_states"]
 
 
 def data_root() -> str:

@@ -10,7 +10,7 @@ import pytest
 
 from gridlake.operators import latest, trace
 from gridlake.operators import waits
-from gridlake.plans import batches, descriptions, job_trace, jobs, quality, sites, users
+from gridlake.plans import batches, descriptions, job_trace, jobs, outages, placement, quality, retries, sites, users
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -55,6 +55,9 @@ CASES = {
     "error_message_signatures": (descriptions.error_message_signatures, descriptions.ERROR_MESSAGE_SIGNATURES_SQL),
     "late_arrivals_by_batch": (batches.late_arrivals_by_batch, batches.LATE_ARRIVALS_BY_BATCH_SQL),
     "partitions_touched_by_batch": (batches.partitions_touched_by_batch, batches.PARTITIONS_TOUCHED_BY_BATCH_SQL),
+    "site_outage_windows": (outages.site_outage_windows, outages.SITE_OUTAGE_WINDOWS_SQL),
+    "job_retry_chains": (retries.job_retry_chains, retries.JOB_RETRY_CHAINS_SQL),
+    "data_placement_demand": (placement.data_placement_demand, placement.DATA_PLACEMENT_DEMAND_SQL),
     "batch_overlap": (batches.batch_overlap, batches.BATCH_OVERLAP_SQL),
 }
 
