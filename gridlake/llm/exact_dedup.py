@@ -17,8 +17,11 @@ from gridlake.llm.text import materialize
 from gridlake.session import scratch_path
 from gridlake.sources.tables import read_table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state lies on disk, without the 4 MB that each of its partitions would otherwise reserve there.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: str = "text") -> Column:
@@ -39,18 +42,20 @@ def track_digests(digests: DataFrame, state_dir: str) -> DataFrame:
     """
     spark = digests.sparkSession
     seen = digests.groupBy("digest").agg(F.min(F.struct("doc_id", "locator")).alias("first"), F.count("*").alias("copies"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         run = seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir).trigger(availableNow=True).start()
         run.awaitTermination()
         state = spark.read.format("statestore").load(state_dir).select("key.digest", "value.*").toDF("digest", "first", "copies")
         return materialize(state, "digest-state")
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
