@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm.guessing import guesses
-from gridlake.llm.text import Texts, slices, split_words
+from gridlake.llm.guessing import LONGEST, guesses, rank_words
+from gridlake.llm.language import NOT_LETTER
+from gridlake.llm.text import Texts, byte_hashes, slices, split_words
 from gridlake.sources.tables import read_table
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
@@ -30,12 +31,42 @@ CONTEXT = re.compile(
 )
 #: Values that take fewer than ten to the power of this many guesses aren't secrets.
 HARD_TO_GUESS = 10.0
+#: Words of the dictionary that guesses are made with.
+DICTIONARY_WORDS = 30_000
 
 SPANS = "array<struct<kind:string,start:long,end:long,guesses:double>>"
 
 
-def scan(texts: Texts) -> dict[str, np.ndarray]:
-    """Spans in all texts as byte ranges, by text, start and kind; ``guesses`` is a power of ten or NaN."""
+def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``size`` words that occur in most texts of ``docs``, and in two at least, most common first.
+
+    Values of named credentials don't count, so that a secret copied to many texts doesn't become a word.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches, "text"):
+            data = np.insert(texts.data, texts.offsets[1:], 10)
+            for m in CONTEXT.finditer(data.tobytes()):
+                a, b = m.span(m.lastindex)
+                data[a:b] = 32
+            words = split_words(Texts(data, texts.offsets + np.arange(len(texts.offsets))), NOT_LETTER)
+            row = np.repeat(np.arange(len(texts)), np.diff(words.first))
+            _, where, word = np.unique(byte_hashes(data, words.start, words.end), return_index=True, return_inverse=True)
+            if len(where):
+                n = np.bincount(np.unique(row * len(where) + word) % len(where), minlength=len(where))
+                raw = data.tobytes()
+                found = [raw[a:b].decode() for a, b in zip(words.start[where].tolist(), words.end[where].tolist())]
+                yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": n}).filter(pa.array([3 <= len(w) <= LONGEST for w in found]))
+
+    counts = docs.select(F.lower("text").alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [r["word"] for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).collect()]
+
+
+def scan(texts: Texts, ranks: dict[str, int]) -> dict[str, np.ndarray]:
+    """Spans in all texts as byte ranges, by text, start and kind; ``guesses`` is a power of ten or NaN.
+
+    Guesses are made with the dictionary ``ranks``.
+    """
     # A line feed after each text keeps matches inside it.
     ends = texts.offsets[1:]
     joined = np.insert(texts.data, ends, 10).tobytes()
@@ -57,8 +88,8 @@ def scan(texts: Texts) -> dict[str, np.ndarray]:
         if k >= 0 and known[k, 1] >= b:
             continue
         value = joined[a:b].decode("utf-8", "replace")
-        cost = guesses(value)
-        if " " not in value and cost >= HARD_TO_GUESS:
+        cost = guesses(value, ranks)
+        if cost >= HARD_TO_GUESS:
             found.append((a, 3, b, cost))
     found.sort()
     start, kind, end, cost = (np.array(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 4
@@ -71,10 +102,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Spans of different kinds may overlap. Null and empty texts have none.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(rank_words(common_words(docs)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
-            spans = scan(texts)
+            spans = scan(texts, ranks.value)
             chars = np.append(0, np.cumsum((texts.data & 0xC0) != 0x80))
             base = chars[texts.offsets[spans["row"]]]
             secrets = pa.StructArray.from_arrays(
@@ -96,6 +128,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mark``; all other columns and rows stay as they are."""
+    ranks = docs.sparkSession.sparkContext.broadcast(rank_words(common_words(docs)))
 
     def clean(text: bytes, spans: list[tuple[int, int]]) -> str:
         parts, done = [], 0
@@ -107,7 +140,7 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches, "text"):
-            spans = scan(texts)
+            spans = scan(texts, ranks.value)
             if len(spans["row"]):
                 new, rows = batch.column("text").to_pylist(), spans["row"]
                 for row in np.unique(rows).tolist():

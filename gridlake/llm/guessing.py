@@ -7,14 +7,16 @@ keyboard walks and spans that must be tried character by character. Costs are po
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from math import log10
 
-#: Words common in passwords and placeholders, most common first.
+#: Words common in passwords, placeholders and remarks on credentials, most common first.
 COMMON_WORDS = (
     "password passwort secret token admin user guest root test login welcome letmein master dragon monkey "
     "changeme default example sample dummy none null true false your my the this that here value string text key "
     "api access private public hello world love iloveyou summer winter spring autumn sunshine princess shadow "
-    "football baseball hunter michael jordan superman batman trustno system server database manager account"
+    "football baseball hunter michael jordan superman batman trustno system server database manager account "
+    "required invalid incorrect expired missing wrong correct changed generated stored encrypted revoked"
 ).split()
 #: Characters written for letters in passwords.
 SUBSTITUTES = str.maketrans("013457@$!", "oieastasi")
@@ -24,8 +26,16 @@ DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[0
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
 
 _STEPS = {a + b for walk in WALKS for x in (walk, walk[::-1]) for a, b in zip(x, x[1:])}
-_RANKS = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: Letters of a dictionary word at most.
+LONGEST = 24
+
+
+def rank_words(words: Iterable[str] = ()) -> dict[str, int]:
+    """A dictionary of ``COMMON_WORDS`` and then ``words``, each with its rank from 1."""
+    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+
+
+_RANKS = rank_words()
 
 
 def brute_force(text: str) -> float:
@@ -33,8 +43,8 @@ def brute_force(text: str) -> float:
     return sum(1.0 if c.isdigit() else 1.42 if c.isalpha() else 1.52 for c in text)
 
 
-def guesses(password: str) -> float:
-    """Power of ten of the guesses needed; 0 for an empty string."""
+def guesses(password: str, ranks: dict[str, int] = _RANKS) -> float:
+    """Power of ten of the guesses needed with the dictionary ``ranks``; 0 for an empty string."""
     n = len(password)
     lower = password.lower() if len(password.lower()) == n else password
     plain = lower.translate(SUBSTITUTES)
@@ -46,8 +56,8 @@ def guesses(password: str) -> float:
     for i in range(n):
         here = best[i]
         reach(i + 1, here + brute_force(password[i]))
-        for end in range(i + 3, min(n, i + _LONGEST) + 1):
-            spelled = _RANKS.get(lower[i:end]) or _RANKS.get(plain[i:end])
+        for end in range(i + 3, min(n, i + LONGEST) + 1):
+            spelled = ranks.get(lower[i:end]) or ranks.get(plain[i:end])
             if spelled:
                 reach(end, here + log10(spelled * 4 + 1))
         if found := DATE.match(lower, i):
