@@ -1,10 +1,8 @@
 """Counting the tokens of whole texts with a compiled transducer.
 
-Texts are cut into chunks that all run through the transducer side by side. A chunk stands
-for a map from the state it is entered with to the state it is left with and a count. Most
-cuts lie at a word's start, where the entry state is known; the maps are then composed along
-each text, and chunks whose predecessor was left in another state are run again from that one,
-until all maps fit together.
+Texts are cut into chunks that all run through the transducer side by side, each from the state
+at a text's start. Most cuts lie at a word's start, where that is likely to be right. Chunks whose
+predecessor was left in another state are run again from that one, until all states fit together.
 """
 
 from __future__ import annotations
