@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.fm_index import FMIndex
-from gridlake.llm.text import U64, by_id, byte_hashes, materialize, run_hashes, slices, split_words
+from gridlake.llm.text import U64, byte_hashes, materialize, run_hashes, slices, split_words
 from gridlake.sources.tables import read_table
 
 WINDOW = 50
@@ -90,7 +90,8 @@ def segment_words(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids, asked.column("gram"), asked.column("content"), asked.column("crowded"), values], ["doc_id", "gram", "content", "crowded", "words"])
 
     lists = materialize(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "gram", "content", "crowded")).alias("asked")), "asked")
-    return by_id(docs.select("doc_id", "text"), lists).mapInArrow(run, "doc_id long, gram long, content long, crowded boolean, words binary")
+    # Lists can be of any length, so they are never broadcast.
+    return docs.select("doc_id", "text").join(lists.hint("merge"), "doc_id").mapInArrow(run, "doc_id long, gram long, content long, crowded boolean, words binary")
 
 
 def ranges(segment: np.ndarray, at: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,7 +202,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
 
     removed = materialize(repeated_ranges(docs, window), "removed")
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + (", text string" if with_text else "")
-    return by_id(docs.select("doc_id", "text"), removed, "left").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").join(removed.hint("merge"), "doc_id", "left").mapInArrow(run, schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

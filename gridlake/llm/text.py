@@ -41,7 +41,7 @@ def materialize(df: DataFrame, tag: str) -> DataFrame:
 
 
 def by_id(docs: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the materialized table ``other`` to texts on ``doc_id`` without moving the texts if it is small."""
+    """Join the materialized table ``other`` of plain ids to texts on ``doc_id`` without moving the texts if it is small."""
     return docs.join(F.broadcast(other) if other.count() <= BROADCAST_ROWS else other, "doc_id", how)
 
 
