@@ -3,7 +3,7 @@
 Each text is cut into pieces of whole units. A piece carries its text's row and its position in the
 output; one shuffle by row, sorted by position, puts the pieces side by side, so that a task streams
 them and never gathers a text. Restoring the original reads the output's pieces alone, tells the
-parts by their marks, and sorts once more.
+parts by their marks, and sorts them once more where they are.
 """
 
 from __future__ import annotations
@@ -173,7 +173,8 @@ def assemble(pieces: DataFrame, sink: Callable[[], Sink] = WholeText) -> DataFra
 
     ordered = pieces.repartition("row").sortWithinPartitions("row", "position")
     outputs = _streamed(ordered, put_in_order, assembled)
-    ordered = outputs.repartition("row").sortWithinPartitions("row", "part", "position")
+    # A text's pieces are in one partition already, so sorting again moves nothing.
+    ordered = outputs.sortWithinPartitions("row", "part", "position")
     return _streamed(ordered, restore, f"{_TEXT_FIELDS.removeprefix('row long, ')}, output string, restored string")
 
 
