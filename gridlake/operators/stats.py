@@ -117,8 +117,8 @@ def column_stats(df: DataFrame, cols: Sequence[str] | None = None, exact: bool =
 
 
 
-def observed_stats(spark, metrics: dict, fields: Sequence[T.StructField]) -> DataFrame:
-    """Statistics from an observed write's metrics, in the layout of ``column_stats``."""
+def observed_aggregates(spark, metrics: dict, fields: Sequence[T.StructField]) -> DataFrame:
+    """The values of ``stats_aggregates`` that an observed write gathered, as one row that can be stored and merged."""
     schema_fields = [T.StructField("__rows", T.LongType())]
     for i, f in enumerate(fields):
         schema_fields.append(T.StructField(f"__nn{i}", T.LongType()))
@@ -127,8 +127,12 @@ def observed_stats(spark, metrics: dict, fields: Sequence[T.StructField]) -> Dat
             schema_fields.append(T.StructField(f"__max{i}", f.dataType))
         schema_fields.append(T.StructField(f"__nd{i}", T.BinaryType()))
     names = [sf.name for sf in schema_fields]
-    one = spark.createDataFrame([tuple(metrics.get(n) for n in names)], T.StructType(schema_fields))
-    return stats_rows(one, fields, exact=False)
+    return spark.createDataFrame([tuple(metrics.get(n) for n in names)], T.StructType(schema_fields))
+
+
+def observed_stats(spark, metrics: dict, fields: Sequence[T.StructField]) -> DataFrame:
+    """Statistics from an observed write's metrics, in the layout of ``column_stats``."""
+    return stats_rows(observed_aggregates(spark, metrics, fields), fields, exact=False)
 
 
 def file_stats(df: DataFrame, time_col: str, partition_cols: Sequence[str] = ("year", "month")) -> DataFrame:
