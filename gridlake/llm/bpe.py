@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 import tiktoken
 
-from gridlake.llm.text import WHITE, PieceCache, Texts
+from gridlake.llm.text import WHITE, PieceCache, Texts, shared
 
 #: Split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,7 +29,6 @@ def read_tokenizer(path: str) -> dict:
         return json.load(f)
 
 
-@lru_cache(maxsize=2)
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level vocabulary of a ``tokenizer.json``, with its added tokens as special strings."""
     spec = read_tokenizer(path)
@@ -93,7 +91,6 @@ class ByteLevelEncoder:
         return ids, total[np.searchsorted(start, texts.offsets)]
 
 
-@lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> ByteLevelEncoder:
-    """One encoder per process, so that the tasks of a Python worker share its cache."""
-    return ByteLevelEncoder(path)
+    """One encoder for successive tasks of a Python worker, which share its cache."""
+    return shared(ByteLevelEncoder, path)

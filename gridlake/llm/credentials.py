@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.guessing import LONGEST, guesses, rank_words
 from gridlake.llm.language import NOT_LETTER
-from gridlake.llm.text import Texts, byte_hashes, slices, split_words
+from gridlake.llm.text import Texts, byte_hashes, materialize, slices, split_words
 from gridlake.sources.tables import read_table
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
@@ -38,9 +38,9 @@ SPANS = "array<struct<kind:string,start:long,end:long,guesses:double>>"
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
-    """The ``size`` words that occur in most texts of ``docs``, and in two at least, most common first.
+    """The words that occur in most texts of ``docs``, and in two at least, most common first.
 
-    Values of named credentials don't count, so that a secret copied to many texts doesn't become a word.
+    These are all words above the number of texts that at most ``size`` words reach. Values of named credentials don't count, so that a secret copied to many texts doesn't become a word.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +59,16 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
                 yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.string()), "n": n}).filter(pa.array([3 <= len(w) <= LONGEST for w in found]))
 
     counts = docs.select(F.lower("text").alias("text")).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size).collect()]
+    # Steps of a few percent in the number of texts, so the summary is small however many words there are.
+    step = F.floor(F.log2("n") * 16).alias("step")
+    counts = materialize(counts.where("n > 1").select("word", "n", step), "word-counts")
+    least, words = 1 << 30, 0
+    for r in sorted(counts.groupBy("step").count().collect(), reverse=True):
+        words += r["count"]
+        if words > size:
+            break
+        least = r["step"]
+    return [r["word"] for r in sorted(counts.where(F.col("step") >= least).collect(), key=lambda r: (-r["n"], r["word"]))]
 
 
 def scan(texts: Texts, ranks: dict[str, int]) -> dict[str, np.ndarray]:

@@ -23,7 +23,8 @@ SUBSTITUTES = str.maketrans("013457@$!", "oieastasi")
 #: Neighbouring keys, and letters and digits in order.
 WALKS = ["1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb6yhn7ujm"]
 DATE = re.compile(r"(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
-REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
+#: Characters of a repeated unit at most.
+UNIT = 8
 
 _STEPS = {a + b for walk in WALKS for x in (walk, walk[::-1]) for a, b in zip(x, x[1:])}
 #: Letters of a dictionary word at most.
@@ -43,12 +44,30 @@ def brute_force(text: str) -> float:
     return sum(1.0 if c.isdigit() else 1.42 if c.isalpha() else 1.52 for c in text)
 
 
+def stretches(holds: list[bool], extra: int) -> list[tuple[int, int] | None]:
+    """For each position, start and end of the stretch of true values it is in, the end moved by ``extra``."""
+    found: list[tuple[int, int] | None] = [None] * len(holds)
+    start = 0
+    for i in range(1, len(holds) + 1):
+        if i == len(holds) or holds[i] != holds[start]:
+            if holds[start]:
+                found[start:i] = [(start, i + extra)] * (i - start)
+            start = i
+    return found
+
+
 def guesses(password: str, ranks: dict[str, int] = _RANKS) -> float:
-    """Power of ten of the guesses needed with the dictionary ``ranks``; 0 for an empty string."""
+    """Power of ten of the guesses needed with the dictionary ``ranks``; 0 for an empty string.
+
+    The time grows in proportion to the length. Splitting a repeat or a walk never pays, except near
+    its ends, where a word may take over; so parts of these begin and end there only.
+    """
     n = len(password)
     lower = password.lower() if len(password.lower()) == n else password
     plain = lower.translate(SUBSTITUTES)
     best = [0.0] + [float("inf")] * n
+    walks = stretches([lower[i : i + 2] in _STEPS for i in range(n - 1)], 1)
+    repeats = [(unit, stretches([a == b for a, b in zip(lower, lower[unit:])], unit)) for unit in range(1, min(UNIT, n // 2) + 1)]
 
     def reach(end: int, cost: float) -> None:
         best[end] = min(best[end], cost)
@@ -62,13 +81,12 @@ def guesses(password: str, ranks: dict[str, int] = _RANKS) -> float:
                 reach(end, here + log10(spelled * 4 + 1))
         if found := DATE.match(lower, i):
             reach(found.end(), here + (2.1 if found.end() - i == 4 else 4.6))
-        if found := REPEAT.match(lower, i):
-            unit = found.end(1) - i
-            for end in range(i + 3 * unit if unit == 1 else i + 2 * unit, found.end() + 1, unit):
-                reach(end, here + brute_force(password[i : i + unit]) + log10((end - i) / unit))
-        end = i + 1
-        while end < n and lower[end - 1 : end + 1] in _STEPS:
-            end += 1
-            if end - i >= 3:
+        for unit, found_at in repeats:
+            if i < len(found_at) and found_at[i] and i - found_at[i][0] <= LONGEST:
+                most = (found_at[i][1] - i) // unit
+                for times in range(max(3 if unit == 1 else 2, most - LONGEST // unit), most + 1):
+                    reach(i + times * unit, here + brute_force(password[i : i + unit]) + log10(times))
+        if i < n - 1 and walks[i] and i - walks[i][0] <= LONGEST:
+            for end in range(max(i + 3, walks[i][1] - LONGEST), walks[i][1] + 1):
                 reach(end, here + 1.7 + log10(end - i))
     return best[n]

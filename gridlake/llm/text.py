@@ -7,6 +7,7 @@ a text longer than that forms a slice of its own and is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -14,12 +15,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.session import scratch_path
 
 U64 = np.uint64
+#: Gives freed memory back to the system, where the C library can.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 SLICE_BYTES = 1 << 20
 #: Rows up to which a table of ids is broadcast; larger ones are joined by shuffling.
 BROADCAST_ROWS = 500_000
@@ -71,8 +75,37 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(raw[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+_shared: dict[tuple, tuple[int, object]] = {}
+
+
+def _task() -> int:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else -1
+
+
+def shared(make: Callable, *args: object) -> object:
+    """``make(*args)``, made once for successive tasks of a Python worker.
+
+    It is dropped when ``slices`` starts a task that hasn't asked for it, so that a large vocabulary
+    doesn't take memory from later operators.
+    """
+    key = make, *args
+    _shared[key] = _task(), _shared[key][1] if key in _shared else make(*args)
+    return _shared[key][1]
+
+
+def _give_back_memory() -> None:
+    """Return memory that was freed to the system; the allocators of a reused worker would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches into runs of whole rows holding about ``max_bytes`` of text."""
+    task = _task()
+    for key in [key for key, (last, _) in _shared.items() if last != task]:
+        del _shared[key]
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes, dtype=np.int64) // max_bytes
@@ -81,7 +114,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
             if b > a:
                 part = batch.slice(a, b - a)
                 yield part, texts_of(part.column(column))
-        pa.default_memory_pool().release_unused()
+        _give_back_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
