@@ -50,6 +50,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of each file in the folder ``path``, by its path without scheme and host."""
+    found = filesystem(spark, path).listStatus(hadoop_path(spark, path))
+    return {s.getPath().toUri().getPath(): s.getLen() for s in found if s.isFile()}
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When ``path`` was last modified, in epoch milliseconds."""
+    return filesystem(spark, path).getFileStatus(hadoop_path(spark, path)).getModificationTime()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs = filesystem(spark, path)
     fs.create(hadoop_path(spark, path), True).close()

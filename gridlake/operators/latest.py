@@ -58,6 +58,32 @@ def job_info_latest(job_info: DataFrame, job_states: DataFrame, columns: Sequenc
     return latest.select(*cols)
 
 
+def latest_merged(job_info: DataFrame, job_states: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Current record per job, each of ``columns`` taken from all versions that tie for the latest one.
+
+    Versions tie when last_update and the life-cycle ordinal of their status are equal; then each column
+    has its greatest non-null value. final_status and site are trimmed and upper-cased, user_name trimmed.
+    """
+    clean = {"final_status": norm_key("final_status"), "site": norm_key("site"), "user_name": F.trim("user_name")}
+    names = ["final_status", *[c for c in columns if c != "final_status"]]
+    rows = job_info.select("queue_id", "last_update", *[clean.get(c, F.col(c)).alias(c) for c in names])
+    states, rank = status_rank(F.col("final_status"), job_states)
+    ranked = rows.join(states, rows.final_status == states.state_key, "left").select(*rows.columns, rank.alias("__rank"))
+    # Equal versions count once, and the greatest values of tied ones are kept side by side.
+    tied = ranked.groupBy("queue_id", "last_update", "__rank").agg(*[F.max(c).alias(c) for c in names])
+    return first_per_key(tied, ["queue_id"], [F.col("last_update").desc_nulls_last(), F.col("__rank").desc()]).select("queue_id", *names)
+
+
+LATEST_MERGED_SQL = """
+SELECT queue_id, max(upper(trim(final_status))) AS final_status, max(upper(trim(site))) AS site,
+  max(trim(user_name)) AS user_name, max(split_parent) AS split_parent, max(cpu_time) AS cpu_time
+FROM (
+  SELECT i.*, rank() OVER (PARTITION BY i.queue_id ORDER BY i.last_update DESC NULLS LAST, coalesce(s.ordinal, -1) DESC) AS place
+  FROM job_info i LEFT JOIN job_states s ON upper(trim(i.final_status)) = s.state
+) WHERE place = 1 GROUP BY queue_id
+"""
+
+
 # Columns that order otherwise tied versions, ascending with nulls first.
 JOB_INFO_TIE_BREAK = ", ".join(
     f"i.{c} ASC NULLS FIRST" for c in (

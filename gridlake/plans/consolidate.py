@@ -90,8 +90,10 @@ def consolidate(
     on_error: str = "skip",
     by: str = "position",
     pattern: str = "data/*.parquet",
+    format: str = "parquet",
     compression: str | None = "snappy",
     max_rows_per_file: int | None = None,
+    target_file_mb: int | None = None,
     observe: Sequence[Column] = (),
     collect_stats: bool = False,
 ) -> ConsolidationResult:
@@ -99,7 +101,8 @@ def consolidate(
 
     With ``time_col`` the table is partitioned by ``year`` and ``month`` of
     that epoch column (``unit`` 'ms' or 's', wall clock of ``tz``); without,
-    it is written unpartitioned with the columns unchanged. With
+    it is written unpartitioned with the columns unchanged. ``format`` names any
+    table format that the session has a writer for, such as ``delta``. With
     ``collect_stats`` the write also gathers column statistics of the rows
     written (exact counts and extremes, estimated distinct counts), returned
     as ``result.stats`` without reading the table again.
@@ -115,8 +118,10 @@ def consolidate(
         combined,
         target,
         partition_by=partition_by,
+        format=format,
         compression=compression,
         max_rows_per_file=max_rows_per_file,
+        target_file_mb=target_file_mb,
         observe=aggregates,
     )
     stats = observed_stats(spark, result.metrics, combined.schema.fields) if collect_stats else None

@@ -125,7 +125,8 @@ def ingest_new_folders(
     run = max(_runs(spark, target), default=0) + 1
     staging = fs.join(target, STAGING_DIR, f"run-{run:06d}-{uuid.uuid4().hex[:12]}")
     scans, combined = combined_batches(spark, root, new, time_col=time_col, unit=unit, tz=tz)
-    if combined is not None and done:
+    # Folders taken in so far may all have been empty; then there is no table yet.
+    if combined is not None and any("=" in d for d in fs.list_dirs(spark, target)):
         # Later folders follow the table's columns by position, as folders consolidated together do.
         known = [f for f in spark.read.parquet(target).schema if f.name not in PARTITION_COLUMNS]
         own = [c for c in combined.columns if c not in PARTITION_COLUMNS]

@@ -3,10 +3,13 @@
 A plain Parquet overwrite deletes the old files before the new ones are
 written, so a failing write leaves the table empty. ``write_table`` writes the
 new table to a fresh staging folder next to the target first. Only when that
-write succeeds is the target replaced: by a rename when the target does not
-exist yet, otherwise by an overwrite that copies the already-computed files
-(no recomputation, and nothing that can fail on the data). A failure at any
-point before that leaves the old table as it was.
+write succeeds does the new folder take the place of the old one, by renames.
+The old folder is kept beside the table, and its path is returned, for its
+owner to remove once no reader uses it. If a run is killed between the two
+renames, the next write puts the old folder back before it starts.
+
+Formats with a transaction log replace a table atomically themselves, so they
+are overwritten in place.
 
 Writes are rebalanced on the partition columns so each partition gets files of
 a balanced size (adaptive execution splits a hot partition over several
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
@@ -24,11 +28,17 @@ from pyspark.sql import types as T
 from gridlake import fs
 
 
+#: Formats whose overwrite is one atomic step.
+TRANSACTIONAL_FORMATS = ("delta", "iceberg", "hudi")
+
+
 @dataclass
 class WriteResult:
     path: str
     partition_by: tuple[str, ...]
     metrics: dict = field(default_factory=dict)
+    #: Where the replaced table now lies, if there was one.
+    replaced: str | None = None
 
 
 def _writer(df: DataFrame, partition_by, fmt, compression, max_rows_per_file):
@@ -67,12 +77,14 @@ def write_table(
     Partition values absent from ``df`` disappear from the table (static
     overwrite, never dynamic). ``observe`` takes aggregate expressions that are
     computed by the write itself, without a second scan; their values come
-    back in ``WriteResult.metrics``.
+    back in ``WriteResult.metrics``. Files hold at most ``max_rows_per_file``
+    rows and about ``target_file_mb``, whichever is less.
     """
     spark = df.sparkSession
     partition_by = tuple(partition_by)
-    if target_file_mb and not max_rows_per_file:
-        max_rows_per_file = rows_for_file_size(df, target_file_mb)
+    if target_file_mb:
+        limits = [max_rows_per_file, rows_for_file_size(df, target_file_mb)]
+        max_rows_per_file = min((n for n in limits if n), default=None)
     out = df
     if rebalance:
         out = out.hint("rebalance", *partition_by)
@@ -80,10 +92,11 @@ def write_table(
     if observe:
         observation = Observation()
         out = out.observe(observation, *observe)
-    if not staged:
+    if not staged or format in TRANSACTIONAL_FORMATS:
         _writer(out, partition_by, format, compression, max_rows_per_file).save(path)
         return WriteResult(path, partition_by, dict(observation.get) if observation else {})
 
+    restore(spark, path)
     staging = fs.sibling(path, "staging")
     try:
         _writer(out, partition_by, format, compression, max_rows_per_file).save(staging)
@@ -92,8 +105,18 @@ def write_table(
             fs.delete_own(spark, staging)
         raise
     metrics = dict(observation.get) if observation else {}
-    swap(spark, staging, path)
-    return WriteResult(path, partition_by, metrics)
+    return WriteResult(path, partition_by, metrics, swap(spark, staging, path))
+
+
+def restore(spark: SparkSession, path: str) -> None:
+    """Put back the newest replaced folder if a killed run left nothing at ``path``."""
+    if fs.exists(spark, path):
+        return
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    kept = [d for d in fs.list_dirs(spark, parent) if d.startswith(f"{name}.__previous-")]
+    if kept:
+        newest = max(kept, key=lambda d: fs.modified(spark, fs.join(parent, d)))
+        fs.rename(spark, fs.join(parent, newest), path)
 
 
 def swap(spark: SparkSession, staging: str, path: str) -> str | None:
@@ -127,12 +150,11 @@ def rows_for_file_size(df: DataFrame, target_file_mb: int) -> int | None:
     when the input is not file-based.
     """
     spark = df.sparkSession
-    files = df.inputFiles()
+    files = {unquote(urlparse(f).path) for f in df.inputFiles()}
     if not files:
         return None
-    total = 0
-    for f in files:
-        total += fs.filesystem(spark, f).getFileStatus(fs.hadoop_path(spark, f)).getLen()
+    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    total = sum(size for folder in folders for name, size in fs.file_sizes(spark, unquote(folder)).items() if name in files)
     rows = df.count()
     if rows == 0 or total == 0:
         return None

@@ -50,3 +50,49 @@ def test_managed_tables_are_not_replaced(spark, tmp_path):
     with pytest.raises(ValueError):
         catalog.register_table(spark, "guarded", "kept", str(tmp_path))
     assert spark.table("guarded.kept").count() == 2
+
+
+def test_table_taken_away_by_a_killed_run_is_put_back(spark, tmp_path):
+    path = str(tmp_path / "t")
+    tables.write_table(spark.range(3), path)
+    replaced = tables.write_table(spark.range(4), path).replaced
+    assert spark.read.parquet(replaced).count() == 3
+    fs.rename(spark, path, f"{path}.__previous-killed")
+    with pytest.raises(Exception, match="odd row"):
+        tables.write_table(spark.range(9).selectExpr("IF(id = 5, raise_error('odd row'), id) AS id"), path)
+    assert spark.read.parquet(path).count() in (3, 4)
+
+
+def test_smaller_byte_targets_give_more_files(spark, tmp_path):
+    source = str(tmp_path / "source")
+    spark.range(400_000).selectExpr("id", "sha2(CAST(id AS string), 256) AS text").coalesce(1).write.parquet(source)
+    files = {}
+    for mb, cap in ((512, None), (4, None), (512, 100_000), (4, 10_000)):
+        path = str(tmp_path / f"t{mb}-{cap}")
+        tables.write_table(spark.read.parquet(source).coalesce(1), path, target_file_mb=mb, max_rows_per_file=cap, rebalance=False)
+        files[mb, cap] = len(spark.read.parquet(path).inputFiles())
+    assert files[512, None] == 1 and files[4, None] >= 5 and files[512, 100_000] == 4 and files[4, 10_000] == 40
+
+
+def test_first_folders_without_rows_leave_room_for_later_ones(spark, tmp_path):
+    root, target = tmp_path / "in", str(tmp_path / "table")
+    rows = spark.range(4).selectExpr("id AS queue_id", "1700000000000 AS finaltimestamp")
+    rows.limit(0).write.parquet(str(root / "a" / "data"))
+    rows.write.parquet(str(root / "b" / "data"))
+    assert ingest_new_folders(spark, str(root), ["a"], target) == ["a"]
+    assert ingest_new_folders(spark, str(root), ["a", "b"], target) == ["b"]
+    assert spark.read.parquet(target).count() == 4
+
+
+def test_consolidation_passes_the_format_to_the_writer(spark, tmp_path, monkeypatch):
+    from gridlake.plans.consolidate import consolidate_plain
+
+    spark.range(4).write.parquet(str(tmp_path / "in" / "a" / "data"))
+    target = str(tmp_path / "table")
+    consolidate_plain(spark, str(tmp_path / "in"), ["a"], target, format="orc")
+    assert spark.read.orc(target).count() == 4
+    # A transactional format replaces the table itself: no staging folder, no rename.
+    calls = []
+    monkeypatch.setattr(tables, "_writer", lambda df, by, fmt, *rest: calls.append(fmt) or type("Writer", (), {"save": lambda self, path: calls.append(path)})())
+    consolidate_plain(spark, str(tmp_path / "in"), ["a"], target, format="delta")
+    assert calls == ["delta", target]

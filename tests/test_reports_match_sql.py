@@ -10,7 +10,7 @@ import pytest
 
 from gridlake.operators import latest, trace
 from gridlake.operators import waits
-from gridlake.plans import batches, descriptions, job_trace, jobs, outages, placement, quality, retries, sites, users
+from gridlake.plans import batches, descriptions, failures, job_trace, jobs, outages, placement, processed, quality, repeats, retries, sites, users
 from tests.conftest import assert_same_rows
 
 CASES = {
@@ -58,6 +58,10 @@ CASES = {
     "site_outage_windows": (outages.site_outage_windows, outages.SITE_OUTAGE_WINDOWS_SQL),
     "job_retry_chains": (retries.job_retry_chains, retries.JOB_RETRY_CHAINS_SQL),
     "data_placement_demand": (placement.data_placement_demand, placement.DATA_PLACEMENT_DEMAND_SQL),
+    "processed_trace_table": (processed.processed_trace_table, processed.PROCESSED_TRACE_TABLE_SQL),
+    "failure_factors": (failures.failure_factors, failures.FAILURE_FACTORS_SQL),
+    "site_failure_vs_expected": (failures.site_failure_vs_expected, failures.SITE_FAILURE_VS_EXPECTED_SQL),
+    "repeated_processing": (repeats.repeated_processing, repeats.REPEATED_PROCESSING_SQL),
     "batch_overlap": (batches.batch_overlap, batches.BATCH_OVERLAP_SQL),
 }
 
