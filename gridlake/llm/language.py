@@ -133,7 +133,7 @@ def best_paths(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) ->
     longest = int(length.max(initial=0))
     running = np.searchsorted(-length, -np.arange(longest), side="left").tolist()
     stay = np.ones(scores.shape, bool)
-    leave = np.zeros(len(scores), np.int8)
+    leave = np.zeros(len(scores), np.int16)
     best = np.zeros((len(length), scores.shape[1]), np.float32)
     for t in range(longest):
         n = running[t]
@@ -144,8 +144,8 @@ def best_paths(scores: np.ndarray, first: np.ndarray, switch: float = SWITCH) ->
             stay[at] = value >= top - switch
             value = np.maximum(value, top - switch) - top
         best[:n] = value + scores[at]
-    now = best.argmax(axis=1).astype(np.int8)
-    path = np.zeros(len(scores), np.int8)
+    now = best.argmax(axis=1).astype(np.int16)
+    path = np.zeros(len(scores), np.int16)
     for t in range(longest - 1, -1, -1):
         n = running[t]
         at = begin[:n] + t
