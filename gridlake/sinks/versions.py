@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +56,51 @@ def read_version(spark: SparkSession, root: str, version: int | None = None, for
     if v not in done:
         raise FileNotFoundError(f"version {v} under {root} is missing or unfinished")
     return spark.read.format(format).load(version_path(root, v))
+
+
+class VersionPublisher:
+    """Publishes the versions of one table and removes those that were replaced long enough ago.
+
+    It removes only folders it wrote itself: versions it published, and what its own failed runs left
+    behind. Versions of other publishers are for their owners to remove. The latest version always stays.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.published: dict[int, datetime] = {}
+        self.failed: dict[int, datetime] = {}
+
+    def publish(self, df: DataFrame, at: datetime, partition_by: Sequence[str] = ()) -> int:
+        """Write ``df`` as the next version, published at the time ``at``; return its number."""
+        number = max(_all_versions(self.spark, self.root), default=0) + 1
+        self.failed[number] = at
+        publish_version(df, self.root, partition_by)
+        self.published[number] = self.failed.pop(number)
+        return number
+
+    def replaced(self) -> dict[int, datetime | None]:
+        """When each version was replaced by the next one; None for the latest."""
+        numbers = sorted(self.published)
+        return {n: self.published.get(later) for n, later in zip(numbers, [*numbers[1:], None])}
+
+    def expire(self, now: datetime, age: timedelta) -> list[int]:
+        """Remove versions replaced, and unfinished ones begun, more than ``age`` before ``now``; return their numbers."""
+        old = [n for n, at in {**self.replaced(), **self.failed}.items() if at is not None and now - at > age]
+        gone = []
+        for n in old:
+            path = version_path(self.root, n)
+            if fs.exists(self.spark, path):
+                # Without its marker, no new reader takes the version up while its files go.
+                fs.delete_own(self.spark, fs.join(path, "_SUCCESS"))
+                fs.delete_own(self.spark, path)
+                gone.append(n)
+        return gone
+
+    def report(self) -> DataFrame:
+        """Every version published: when, when it was replaced, whether it is removed, and the rows it still has."""
+        left = set(complete_versions(self.spark, self.root))
+        rows = [
+            (n, self.published[n], at, n not in left, read_version(self.spark, self.root, n).count() if n in left else None)
+            for n, at in self.replaced().items()
+        ]
+        return self.spark.createDataFrame(rows, "version int, published_ts timestamp_ntz, replaced_ts timestamp_ntz, removed boolean, rows bigint")

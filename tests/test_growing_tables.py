@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from gridlake import fs
 from gridlake.operators import trace
 from gridlake.operators.stats import column_stats
 from gridlake.plans import changes, events
-from gridlake.sinks import compaction, deliveries
+from gridlake.sinks import compaction, deliveries, versions
 from gridlake.sources.tables import Tables
 from tests.conftest import assert_same_rows
 
@@ -137,3 +138,20 @@ def test_columns_and_fields_may_be_added_moved_and_widened(spark, tmp_path):
     with pytest.raises(ValueError, match="k is string"):
         deliveries.append(spark.sql("SELECT 'text' AS k"), root)
     assert deliveries.read(spark, root).count() == 3
+
+
+def test_only_own_versions_replaced_long_ago_are_removed(spark, tmp_path):
+    root, day, age = str(tmp_path / "t"), datetime(2024, 5, 1), timedelta(days=7)
+    other = versions.publish_version(spark.range(1), root)
+    publisher = versions.VersionPublisher(spark, root)
+    first = publisher.publish(spark.range(2), day)
+    with pytest.raises(Exception, match="odd row"):
+        publisher.publish(spark.range(9).selectExpr("IF(id = 5, raise_error('odd row'), id) AS id"), day)
+    second = publisher.publish(spark.range(3), day + timedelta(days=1))
+    third = publisher.publish(spark.range(4), day + timedelta(days=9))
+    assert publisher.expire(day + timedelta(days=8), age) == []
+    gone = publisher.expire(day + timedelta(days=9), age)
+    assert first in gone and second not in gone and third not in gone
+    assert versions.complete_versions(spark, root) == [other, second, third]
+    assert [(r.version, r.removed, r.rows) for r in publisher.report().collect()] == [(first, True, None), (second, False, 3), (third, False, 4)]
+    assert publisher.expire(day + timedelta(days=9), age) == []
