@@ -27,9 +27,15 @@ BLOCK, MEASURED = 4096, 512
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector is not null or zero and holds only finite numbers."""
+    """Rows whose vector is not null or zero, holds only finite numbers, and is as long as most others are.
+
+    If several lengths are equally common, the shortest counts.
+    """
     finite = "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    return vectors.select("vec_id", "embedding").where(finite).where("exists(embedding, x -> x != 0)")
+    rows = vectors.select("vec_id", "embedding").where(finite).where("exists(embedding, x -> x != 0)")
+    length = F.size("embedding")
+    common = rows.groupBy(length.alias("length")).count().orderBy(F.desc("count"), "length").first()
+    return rows.where(length == common["length"]) if common else rows
 
 
 def choose_pivots(vectors: DataFrame, count: int = PIVOTS) -> np.ndarray:
