@@ -14,6 +14,10 @@ A run stopped before step 2 leaves only an unused staging folder: its folders
 are still new and the next run ingests them. A run stopped after step 2 is
 rolled forward by the next run, which finishes the moves (they are
 idempotent) and commits it. Either way every folder lands exactly once.
+
+New folders may hold types that the table's columns can't take, such as text where it has numbers.
+Such columns become text, as in a consolidation of all folders. Files of one table can't differ in
+that, so the table is then written anew, together with its log, and takes the old one's place at once.
 """
 
 from __future__ import annotations
@@ -23,15 +27,18 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlake import fs
 from gridlake.plans.consolidate import PARTITION_COLUMNS, TRACE_TIME, combined_batches
-from gridlake.sinks.tables import write_table
+from gridlake.sinks.tables import restore, swap, write_table
+from gridlake.sources.batches import union_batches
 
 LOG_DIR = "_ingest_log"
 STAGING_DIR = "_staging"
+INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 def _log(target: str) -> str:
@@ -96,6 +103,25 @@ def _commit(spark: SparkSession, target: str, run: int, entry: dict) -> None:
     fs.write_text(spark, fs.join(_log(target), f"run-{run:06d}.committed.json"), json.dumps(entry))
 
 
+def _fits(kind: T.DataType, column: T.DataType) -> bool:
+    """Whether every value of type ``kind`` can be stored in a table column without loss."""
+    new, old = kind.simpleString(), column.simpleString()
+    return new == old or old == "string" or (new in INTEGERS and old in INTEGERS[INTEGERS.index(new):])
+
+
+def _write_anew(spark: SparkSession, rows: DataFrame, target: str, run: int, entry: dict) -> None:
+    """Replace the table and its log by ``rows`` and a log that also holds ``run`` as committed."""
+    staging = fs.sibling(target, "staging")
+    write_table(rows, staging, partition_by=PARTITION_COLUMNS, staged=False)
+    if fs.exists(spark, _log(target)):
+        for path in fs.file_sizes(spark, _log(target)):
+            name = path.rsplit("/", 1)[-1]
+            if name.endswith(".json"):
+                fs.write_text(spark, fs.join(_log(staging), name), fs.read_text(spark, fs.join(_log(target), name)))
+    _commit(spark, staging, run, entry)
+    swap(spark, staging, target)
+
+
 def ingest_new_folders(
     spark: SparkSession,
     root: str,
@@ -113,6 +139,7 @@ def ingest_new_folders(
     progress ('moved'); it serves progress reporting.
     """
     step = on_step or (lambda _: None)
+    restore(spark, target)
     runs = _runs(spark, target)
     for n, entry in sorted(runs.items()):
         if entry["state"] == "pending":
@@ -125,23 +152,28 @@ def ingest_new_folders(
     run = max(_runs(spark, target), default=0) + 1
     staging = fs.join(target, STAGING_DIR, f"run-{run:06d}-{uuid.uuid4().hex[:12]}")
     scans, combined = combined_batches(spark, root, new, time_col=time_col, unit=unit, tz=tz)
+    # Skipped folders are not logged, so a later run tries them again.
+    taken = [s.folder for s in scans if s.status in ("ok", "empty")]
+    entry = {"folders": taken, "staging": staging}
     # Folders taken in so far may all have been empty; then there is no table yet.
     if combined is not None and any("=" in d for d in fs.list_dirs(spark, target)):
         # Later folders follow the table's columns by position, as folders consolidated together do.
-        known = [f for f in spark.read.parquet(target).schema if f.name not in PARTITION_COLUMNS]
+        table = spark.read.parquet(target)
+        known = [f for f in table.schema if f.name not in PARTITION_COLUMNS]
         own = [c for c in combined.columns if c not in PARTITION_COLUMNS]
         if len(own) != len(known):
             raise ValueError(f"the new folders have {len(own)} columns, the table has {len(known)}")
+        if not all(_fits(combined.schema[c].dataType, f.dataType) for c, f in zip(own, known)):
+            table = table.select(*[f.name for f in known], *PARTITION_COLUMNS)
+            _write_anew(spark, union_batches([table, combined]), target, run, entry)
+            return taken
         aligned = [F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(own, known)]
         combined = combined.select(*aligned, *PARTITION_COLUMNS)
     if combined is not None:
         write_table(combined, staging, partition_by=PARTITION_COLUMNS, staged=False)
     step("staged")
-    # Skipped folders are not logged, so a later run tries them again.
-    taken = [s.folder for s in scans if s.status in ("ok", "empty")]
     if not taken:
         return []
-    entry = {"folders": taken, "staging": staging}
     fs.write_text(spark, fs.join(_log(target), f"run-{run:06d}.pending.json"), json.dumps(entry))
     step("logged")
     _move_staged(spark, staging, target, run)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -87,9 +88,13 @@ def _weighted(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col("__n"))), F.lit(0))
 
 
-def _distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once with its multiplicity ``__n`` (null equals null, as in DISTINCT)."""
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+def _distinct_rows(df: DataFrame, long_texts: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row once with its multiplicity ``__n`` (null equals null, as in DISTINCT).
+
+    ``long_texts`` are compared, and returned, as SHA-256 digests, so that they aren't shuffled.
+    """
+    keys = [F.sha2(F.col(f"`{c}`"), 256).alias(c) if c in long_texts else F.col(f"`{c}`") for c in df.columns]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
 
 
 def quality_report(job_trace, job_info, jdl_parsed, grid_sites, job_states) -> DataFrame:
@@ -108,7 +113,7 @@ def quality_report(job_trace, job_info, jdl_parsed, grid_sites, job_states) -> D
             "__unknown_site", F.col("site").isNotNull() & F.col("site_key").isNull()
         )
 
-    tr = with_site_check(_distinct_rows(job_trace).join(states, norm_key("status") == states.state_key, "left"))
+    tr = with_site_check(_distinct_rows(job_trace, ["message"]).join(states, norm_key("status") == states.state_key, "left"))
     trace_checks = _checks("job_trace", tr.agg(
         F.sum("__n").alias("__total"),
         F.count(F.lit(1)).alias("__distinct"),

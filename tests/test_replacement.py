@@ -6,8 +6,11 @@ import pytest
 
 from gridlake import fs
 from gridlake.plans import catalog
+from gridlake.operators.stats import file_stats
+from gridlake.plans.consolidate import consolidate_trace
 from gridlake.plans.incremental import ingest_new_folders
 from gridlake.sinks import csv, tables
+from gridlake.sources import footers
 
 
 def test_old_table_stays_when_the_new_one_cannot_take_its_place(spark, tmp_path, monkeypatch):
@@ -96,3 +99,38 @@ def test_consolidation_passes_the_format_to_the_writer(spark, tmp_path, monkeypa
     monkeypatch.setattr(tables, "_writer", lambda df, by, fmt, *rest: calls.append(fmt) or type("Writer", (), {"save": lambda self, path: calls.append(path)})())
     consolidate_plain(spark, str(tmp_path / "in"), ["a"], target, format="delta")
     assert calls == ["delta", target]
+
+
+def test_later_folders_with_wider_types_widen_the_table(spark, tmp_path):
+    root, target, whole = tmp_path / "in", str(tmp_path / "table"), str(tmp_path / "whole")
+    for folder, exit_code in (("a", "CAST(id AS int)"), ("b", "id + 5000000000"), ("c", "'killed'"), ("d", "CAST(id AS int)")):
+        rows = spark.range(3).selectExpr("id AS queue_id", "1700000000000 + id * 3000000000 AS finaltimestamp", f"{exit_code} AS exit_code")
+        rows.write.parquet(str(root / folder / "data"))
+        assert ingest_new_folders(spark, str(root), ["a", "b", "c", "d"][: "abcd".index(folder) + 1], target) == [folder]
+    assert ingest_new_folders(spark, str(root), ["a", "b", "c", "d"], target) == []
+    consolidate_trace(spark, str(root), ["a", "b", "c", "d"], whole)
+    got, expected = spark.read.parquet(target), spark.read.parquet(whole)
+    assert got.dtypes == expected.dtypes
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+@pytest.mark.parametrize("known_scheme", [True, False])
+def test_footers_tell_the_same_as_a_scan(spark, tmp_path, monkeypatch, known_scheme):
+    path = str(tmp_path / "a table")
+    rows = spark.range(5000).selectExpr("IF(id % 7 = 0, NULL, id * 37 % 4999) AS t", "IF(id % 5 = 4, NULL, 2020 + id % 5) AS year", "id % 2 AS month")
+    rows = rows.unionByName(spark.range(9).selectExpr("CAST(NULL AS bigint) AS t", "1999L AS year", "1L AS month"))
+    tables.write_table(rows, path, partition_by=["year", "month"], max_rows_per_file=300)
+    if not known_scheme:
+        monkeypatch.setattr(footers, "footer_summary", lambda file, column: None)
+    got = footers.footer_stats(spark, path, "t")
+    expected = file_stats(spark.read.parquet(path), "t")
+    assert got.dtypes == expected.dtypes
+    by_name = [{(r.file.rsplit("/", 1)[-1], r.year, r.month, *r[3:]) for r in found.collect()} for found in (got, expected)]
+    assert by_name[0] == by_name[1] and len(by_name[0]) == got.count() == expected.count() > 15
+    with pytest.raises(ValueError):
+        footers.footer_stats(spark, str(text_table(spark, tmp_path)), "t", [])
+
+
+def text_table(spark, folder):
+    spark.range(2).selectExpr("'x' AS t").write.parquet(str(folder / "texts"))
+    return folder / "texts"
