@@ -5,7 +5,8 @@ trees, a document follows a path chosen by a few of these values, and documents
 same node are likely to be similar. A node that is still large branches again by a further value,
 until all nodes are small. These are compared exhaustively on the signatures; every pair found is
 confirmed on the full sets. Wherever a node then still holds several groups, all members that may
-link them are compared on their full sets in that node.
+link them are compared on their full sets in that node. Large nodes are compared like that as well,
+part by part, so that no pair is lost because its node had to branch.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ TREES = 16
 FIRST_TREES = 4
 #: Nodes up to this size are compared exhaustively.
 NODE_SIZE = 2048
-#: How often a node branches before the rest, nearly equal documents, is dealt out around a few members.
+#: How often a node branches before the rest, mostly nearly equal documents, is dealt out around a few members.
 LEVELS = 8
 PIVOTS = 8
 #: Shares of equal signature values: below the first, a pair isn't checked; from the second, it is surely linked.
@@ -203,6 +204,20 @@ def visit_nodes(rows: DataFrame, task: str) -> DataFrame:
     return rows.repartition("node").sortWithinPartitions("node", "id").mapInArrow(run, "a long, b long").distinct()
 
 
+def part_pairs(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``large`` nodes (``node``, ``id``) that hold several ``groups``, as nodes of bounded size: ``node``, ``id``.
+
+    Each node is dealt out over parts, and every two of its parts form a node, in which all their members meet.
+    """
+    rows = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = rows.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    parts = mixed.where("x < y").select("node", F.ceil(F.col("size") * 2 / NODE_SIZE).alias("parts"))
+    dealt = large.join(parts, "node").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    dealt = dealt.select("node", "id", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    # Of a part's own pairs, those with other parts are enough: there are at least two.
+    return dealt.where("part != other").select(F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"), "id")
+
+
 def connect_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links between different ``groups`` (``id``, ``component``) that meet in a node."""
     rows = members.select("node", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -216,14 +231,15 @@ def connect_groups(docs: DataFrame, members: DataFrame, sets: DataFrame, groups:
     return visit_nodes(rows.join(signed.join(full, "id"), "id"), "connect")
 
 
-def grow_trees(sets: DataFrame) -> DataFrame:
+def grow_trees(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The nodes in which ``sets`` (``id``, ``signature``, ``nodes``) meet: ``node``, ``id`` and ``tree``.
 
     A document's path depends on its own signature and the sizes of the nodes on it alone. No node
-    has many more than ``NODE_SIZE`` members.
+    has many more than ``NODE_SIZE`` members. Not all pairs of a larger node meet again in the nodes
+    that it branches into, so the trees' first nodes (``node``, ``id``) that were larger come second.
     """
     rows = sets.select("id", F.posexplode("nodes").alias("tree", "node"))
-    members = None
+    members = branched = None
     for level in range(LEVELS + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         met = materialize(rows.join(sizes, "node"), "nodes")
@@ -232,21 +248,23 @@ def grow_trees(sets: DataFrame) -> DataFrame:
         small = met.where(F.col("size") <= NODE_SIZE).select("node", "id", "tree")
         members = small if members is None else members.union(small)
         if last:
-            return members
+            return members, branched
+        if branched is None:
+            branched = large.select("node", "id")
         if level < LEVELS:
             # A further value leads on from each node, and two of them from every third node.
             value = "unhex(substring(hex(signature), 1 + 2 * pmod(xxhash64(node, {0}), %d), 2))" % VALUES
             path = "xxhash64(node, {0}, " + value + ")"
             paths = f"IF(pmod(node, 3) = 0, array({path.format(0)}, {path.format(1)}), array({path.format(0)}))"
             rows = large.join(sets.select("id", "signature"), "id").select("id", "tree", F.explode(F.expr(paths)).alias("node"))
-    # Documents that agree in so many values are linked to a few drawn ones, which join every part of the node.
+    # Most documents that agree in so many values are linked to a few drawn ones, which join every part of the node.
     blocks = F.ceil(F.col("size") / NODE_SIZE)
     drawn = [F.min(F.struct(F.xxhash64("id", F.lit(k)), "id"))["id"] for k in range(PIVOTS)]
     pivots = large.groupBy("node", "tree", "size").agg(F.array_distinct(F.array(*drawn)).alias("ids"))
     pivots = pivots.select("node", "tree", "size", F.explode("ids").alias("id"))
     everywhere = pivots.select("node", "id", "tree", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
     dealt = large.select("node", "id", "tree", F.pmod(F.xxhash64("id"), blocks).alias("block")).union(everywhere).distinct()
-    return members.union(dealt.select(F.xxhash64("node", "block").alias("node"), "id", "tree"))
+    return members.union(dealt.select(F.xxhash64("node", "block").alias("node"), "id", "tree")), branched
 
 
 def full_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -288,14 +306,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     key = ["n_shingles", "set_a", "set_b"]
     sets = rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("id"), F.min_by(F.struct("signature", "nodes"), "doc_id").alias("s"))
     sets = materialize(sets.select(*key, "id", "s.*"), "sets")
-    members = grow_trees(sets)
+    members, branched = grow_trees(sets)
     first = members.where(F.col("tree") < FIRST_TREES)
     pairs = visit_nodes(first.join(sets.select("id", "signature"), "id"), "pair")
     links = materialize(confirm(docs, materialize(pairs, "pairs")), "links")
     groups = components(links)
     further = materialize(connect_groups(docs, members, sets, groups), "links")
     if further.head(1):
-        groups = components(links.union(further))
+        links = links.union(further)
+        groups = components(links)
+    if branched is not None:
+        apart = materialize(part_pairs(branched, groups), "parts")
+        further = materialize(connect_groups(docs, apart, sets, groups), "links") if apart.head(1) else apart
+        if further.head(1):
+            groups = components(links.union(further))
     named = sets.select(*key, "id").join(groups, "id", "left").select(*key, F.coalesce("component", "id").alias("component"))
     found = rows.select("doc_id", *key).join(named, key, "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -35,3 +35,18 @@ def test_thousands_of_edited_copies_equal_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
     assert [got[i] for i in range(len(texts))] == components_by_trial(texts)
+
+
+def test_links_within_crowded_nodes_equal_brute_force(spark, monkeypatch):
+    """Texts of one form in pairs of near copies: all share many shingles, but only partners are linked."""
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", 16)
+    monkeypatch.setattr(near_duplicates, "LEVELS", 0)
+    texts = []
+    for i in range(300):
+        words = [*[f"w{k}" for k in range(84)], *[f"x{i // 2}.{k}" for k in range(4)], *[f"y{i}.{k}" for k in range(12)]]
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs).collect()}
+    expected = components_by_trial(texts)
+    assert expected == [i - i % 2 for i in range(len(texts))]
+    assert [got[i] for i in range(len(texts))] == expected
