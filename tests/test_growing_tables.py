@@ -155,3 +155,18 @@ def test_only_own_versions_replaced_long_ago_are_removed(spark, tmp_path):
     assert versions.complete_versions(spark, root) == [other, second, third]
     assert [(r.version, r.removed, r.rows) for r in publisher.report().collect()] == [(first, True, None), (second, False, 3), (third, False, 4)]
     assert publisher.expire(day + timedelta(days=9), age) == []
+
+
+def test_versions_that_add_rows_share_the_files_before(spark, tmp_path):
+    root, day, age = str(tmp_path / "t"), datetime(2024, 5, 1), timedelta(days=7)
+    publisher = versions.VersionPublisher(spark, root)
+    first = publisher.publish_added(spark.range(5), day)
+    second = publisher.publish_added(spark.range(5, 8), day + timedelta(days=1))
+    assert sorted(r.id for r in versions.read_version(spark, root, second).collect()) == list(range(8))
+    assert sorted(r.id for r in spark.read.parquet(f"{root}/v{second}/rows").collect()) == [5, 6, 7]
+    assert publisher.expire(day + timedelta(days=9), age) == [first]
+    assert versions.complete_versions(spark, root) == [second]
+    assert [(r.version, r.removed, r.rows) for r in publisher.report().collect()] == [(first, True, None), (second, False, 8)]
+    third = publisher.publish(spark.range(2), day + timedelta(days=10))
+    assert publisher.expire(day + timedelta(days=20), age) == [second]
+    assert [os.path.exists(f"{root}/v{n}") for n in (first, second, third)] == [False, False, True]
