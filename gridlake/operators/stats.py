@@ -64,10 +64,11 @@ def stats_aggregates(df: DataFrame, cols: Sequence[str] | None = None, sketches:
     return aggs
 
 
-def stats_rows(agg_row: DataFrame, fields: Sequence[T.StructField], exact: bool | None) -> DataFrame:
+def stats_rows(agg_row: DataFrame, fields: Sequence[T.StructField], exact: bool | None, keep: Sequence[str] = ()) -> DataFrame:
     """Reshape the one-row aggregate into one row per column.
 
     ``exact`` False adds the sketch estimates; None adds no distinct count.
+    Columns in ``keep`` tell several such aggregates apart and are passed on.
     """
     entries = []
     for i, f in enumerate(fields):
@@ -85,7 +86,7 @@ def stats_rows(agg_row: DataFrame, fields: Sequence[T.StructField], exact: bool
         if exact is False:
             parts.append(F.hll_sketch_estimate(F.col(f"__nd{i}")).cast("double").alias("distinct_estimate"))
         entries.append(F.struct(*parts))
-    return agg_row.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+    return agg_row.select(*keep, F.explode(F.array(*entries)).alias("s")).select(*keep, "s.*")
 
 
 def exact_distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:

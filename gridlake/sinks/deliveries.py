@@ -62,8 +62,20 @@ def merged_type(a: T.DataType, b: T.DataType, where: str = "") -> T.DataType:
 
 
 def _commits(spark: SparkSession, root: str) -> dict[int, dict]:
-    texts = {n: fs.read_text(spark, fs.join(_path(root, n), _COMMIT)) for n in _numbers(spark, root)}
-    return {n: json.loads(text) for n, text in texts.items() if text}
+    """The complete deliveries, ascending; only the last one is sure to come with its ``schema``.
+
+    A commit names the deliveries before it, so the last one is enough, however many there are.
+    """
+    numbers = _numbers(spark, root)
+    found: dict[int, dict] = {}
+    for n in reversed(numbers):
+        text = fs.read_text(spark, fs.join(_path(root, n), _COMMIT))
+        if text:
+            found[n] = json.loads(text)
+            if "before" in found[n]:
+                found |= {k: {"name": name} for k, name in found[n]["before"] if k in numbers}
+                break
+    return dict(sorted(found.items()))
 
 
 def deliveries(spark: SparkSession, root: str) -> dict[int, str | None]:
@@ -91,7 +103,8 @@ def append(df: DataFrame, root: str, name: str | None = None, *, partition_by: S
             before = spark.read.schema(stats.schema).parquet(fs.join(_path(root, max(done)), _STATS))
             stats = before.union(stats).agg(*[_merged(c).alias(c) for c in stats.columns])
         stats.coalesce(1).write.parquet(fs.join(path, _STATS))
-    fs.write_text(spark, fs.join(path, _COMMIT), json.dumps({"name": name, "schema": schema.jsonValue()}))
+    before_it = [(n, commit["name"]) for n, commit in done.items()]
+    fs.write_text(spark, fs.join(path, _COMMIT), json.dumps({"name": name, "schema": schema.jsonValue(), "before": before_it}))
     return number
 
 
@@ -117,11 +130,16 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).schema(schema).parquet(*[_path(root, n) for n in commits])
 
 
-def table_stats(spark: SparkSession, root: str, columns: DataFrame) -> DataFrame:
+def table_stats(spark: SparkSession, root: str, columns: DataFrame, after: Sequence[int] = ()) -> DataFrame:
     """Statistics of the table after its last delivery, as stored; ``columns`` is any frame with its columns.
 
     One row per column: rows, nulls, smallest and largest value as text, and an estimated number of
-    distinct values.
+    distinct values. With the numbers of deliveries in ``after``, the statistics after each of them,
+    with its number as ``delivery``.
     """
-    last = max(deliveries(spark, root))
-    return stats_rows(spark.read.parquet(fs.join(_path(root, last), _STATS)), columns.schema.fields, exact=False)
+    numbers = sorted(set(after)) or [max(deliveries(spark, root))]
+    stored = spark.read.parquet(*[fs.join(_path(root, n), _STATS) for n in numbers])
+    if not after:
+        return stats_rows(stored, columns.schema.fields, exact=False)
+    number = F.regexp_extract("_metadata.file_path", rf"/delivery=(\d+)/{_STATS}/[^/]+$", 1).cast("int")
+    return stats_rows(stored.withColumn("delivery", number), columns.schema.fields, exact=False, keep=["delivery"])

@@ -170,3 +170,15 @@ def test_versions_that_add_rows_share_the_files_before(spark, tmp_path):
     third = publisher.publish(spark.range(2), day + timedelta(days=10))
     assert publisher.expire(day + timedelta(days=20), age) == [second]
     assert [os.path.exists(f"{root}/v{n}") for n in (first, second, third)] == [False, False, True]
+
+
+def test_a_delivery_reads_one_commit_and_stats_are_kept_for_each(spark, tmp_path, monkeypatch):
+    root, read = str(tmp_path / "t"), []
+    for k in range(4):
+        deliveries.append(spark.range(k, 2 * k + 1), root, f"d{k}", collect_stats=True)
+    read_text = fs.read_text
+    monkeypatch.setattr(fs, "read_text", lambda spark, path: read.append(path) or read_text(spark, path))
+    assert deliveries.deliveries(spark, root) == {1: "d0", 2: "d1", 3: "d2", 4: "d3"}
+    assert len(read) == 1
+    got = deliveries.table_stats(spark, root, spark.range(1), [1, 3, 4]).collect()
+    assert sorted((r.delivery, r.rows, r.min, r.max) for r in got) == [(1, 1, "0", "0"), (3, 6, "0", "4"), (4, 10, "0", "6")]
