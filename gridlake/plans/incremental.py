@@ -45,28 +45,41 @@ def _log(target: str) -> str:
     return fs.join(target, LOG_DIR)
 
 
-def _runs(spark: SparkSession, target: str) -> dict[int, dict]:
-    """Run number -> log entry (with 'state' 'pending' or 'committed')."""
+def _entry(spark: SparkSession, target: str, run: int, state: str) -> dict:
+    return json.loads(fs.read_text(spark, fs.join(_log(target), f"run-{run:06d}.{state}.json")))
+
+
+def _runs(spark: SparkSession, target: str) -> dict[int, str]:
+    """Run number -> 'pending' or 'committed', ascending; only names are read."""
     log = _log(target)
-    out: dict[int, dict] = {}
-    fsys = fs.filesystem(spark, log)
-    p = fs.hadoop_path(spark, log)
-    if not fsys.exists(p):
-        return out
-    for st in fsys.listStatus(p):
-        name = st.getPath().getName()
-        if not name.endswith(".json"):
-            continue
-        run, state = name[: -len(".json")].split(".")
-        entry = json.loads(fs.read_text(spark, fs.join(log, name)))
-        n = int(run.removeprefix("run-"))
-        if state == "committed" or n not in out:
-            out[n] = dict(entry, state=state)
-    return out
+    if not fs.exists(spark, log):
+        return {}
+    # Of a run's two entries, the committed one comes first.
+    names = sorted(path.rsplit("/", 1)[-1] for path in fs.file_sizes(spark, log))
+    runs: dict[int, str] = {}
+    for run, state, _ in (name.split(".") for name in names if name.endswith(".json")):
+        runs.setdefault(int(run.removeprefix("run-")), state)
+    return runs
+
+
+def _history(spark: SparkSession, target: str, runs: dict[int, str]) -> tuple[set[str], dict | None]:
+    """All folders ingested so far, and the names and types of the table's columns if they are recorded.
+
+    A committed entry names the folders before its own, so the last one is enough, however many there are.
+    """
+    folders: set[str] = set()
+    columns = None
+    for n in sorted((n for n, state in runs.items() if state == "committed"), reverse=True):
+        entry = _entry(spark, target, n, "committed")
+        folders.update(entry["folders"], entry.get("before", []))
+        columns = columns or entry.get("columns")
+        if "before" in entry:
+            break
+    return folders, columns
 
 
 def ingested_folders(spark: SparkSession, target: str) -> set[str]:
-    return {f for e in _runs(spark, target).values() if e["state"] == "committed" for f in e["folders"]}
+    return _history(spark, target, _runs(spark, target))[0]
 
 
 def _move_staged(spark: SparkSession, staging: str, target: str, run: int) -> None:
@@ -141,35 +154,37 @@ def ingest_new_folders(
     step = on_step or (lambda _: None)
     restore(spark, target)
     runs = _runs(spark, target)
-    for n, entry in sorted(runs.items()):
-        if entry["state"] == "pending":
-            _move_staged(spark, entry["staging"], target, n)
-            _commit(spark, target, n, {k: v for k, v in entry.items() if k != "state"})
-    done = ingested_folders(spark, target)
+    for n in [n for n, state in runs.items() if state == "pending"]:
+        entry = _entry(spark, target, n, "pending")
+        _move_staged(spark, entry["staging"], target, n)
+        _commit(spark, target, n, entry)
+        runs[n] = "committed"
+    done, columns = _history(spark, target, runs)
     new = [f for f in folders if f not in done]
     if not new:
         return []
-    run = max(_runs(spark, target), default=0) + 1
+    run = max(runs, default=0) + 1
     staging = fs.join(target, STAGING_DIR, f"run-{run:06d}-{uuid.uuid4().hex[:12]}")
     scans, combined = combined_batches(spark, root, new, time_col=time_col, unit=unit, tz=tz)
     # Skipped folders are not logged, so a later run tries them again.
     taken = [s.folder for s in scans if s.status in ("ok", "empty")]
-    entry = {"folders": taken, "staging": staging}
+    entry = {"folders": taken, "staging": staging, "before": sorted(done), "columns": columns}
     # Folders taken in so far may all have been empty; then there is no table yet.
     if combined is not None and any("=" in d for d in fs.list_dirs(spark, target)):
         # Later folders follow the table's columns by position, as folders consolidated together do.
-        table = spark.read.parquet(target)
-        known = [f for f in table.schema if f.name not in PARTITION_COLUMNS]
+        table = T.StructType.fromJson(columns) if columns else spark.read.parquet(target).schema
+        known = [f for f in table if f.name not in PARTITION_COLUMNS]
         own = [c for c in combined.columns if c not in PARTITION_COLUMNS]
         if len(own) != len(known):
             raise ValueError(f"the new folders have {len(own)} columns, the table has {len(known)}")
         if not all(_fits(combined.schema[c].dataType, f.dataType) for c, f in zip(own, known)):
-            table = table.select(*[f.name for f in known], *PARTITION_COLUMNS)
-            _write_anew(spark, union_batches([table, combined]), target, run, entry)
+            rows = union_batches([spark.read.parquet(target).select(*[f.name for f in known], *PARTITION_COLUMNS), combined])
+            _write_anew(spark, rows, target, run, entry | {"columns": rows.schema.jsonValue()})
             return taken
         aligned = [F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(own, known)]
         combined = combined.select(*aligned, *PARTITION_COLUMNS)
     if combined is not None:
+        entry["columns"] = combined.schema.jsonValue()
         write_table(combined, staging, partition_by=PARTITION_COLUMNS, staged=False)
     step("staged")
     if not taken:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake import fs
 from gridlake.plans import catalog, export, incremental, inspect, snapshots, upsert
 from gridlake.plans.consolidate import consolidate_trace
 from gridlake.sinks.csv import export_csv, read_csv
@@ -173,6 +175,35 @@ def test_incremental_ingest_survives_stops(spark, tmp_path, stop_at):
     assert sorted(r.id for r in out.collect()) == [0, 0, 1, 1, 2, 2, 3, 3]
 
 
+def test_ingest_reads_one_log_entry_however_many_there_are(spark, tmp_path, monkeypatch):
+    root, target = str(tmp_path / "src"), str(tmp_path / "table")
+    folders = [f"b{i}" for i in range(4)]
+    for i, folder in enumerate(folders):
+        write_batch(spark, root, folder, [(i, 1, 1706745600000, "A")])
+    for folder in folders[:3]:
+        assert incremental.ingest_new_folders(spark, root, [folder], target) == [folder]
+    read, original = [], fs.read_text
+    monkeypatch.setattr(fs, "read_text", lambda spark, path: read.append(path) or original(spark, path))
+    assert incremental.ingest_new_folders(spark, root, folders, target) == folders[3:]
+    assert len(read) == 1
+    assert incremental.ingested_folders(spark, target) == set(folders)
+    assert spark.read.parquet(target).count() == 4
+
+
+def test_ingest_continues_logs_whose_entries_name_only_their_own_folders(spark, tmp_path):
+    root, target = str(tmp_path / "src"), str(tmp_path / "table")
+    for i, folder in enumerate("abc"):
+        write_batch(spark, root, folder, [(i, 1, 1706745600000, "A")])
+        if folder != "c":
+            incremental.ingest_new_folders(spark, root, [folder], target)
+    for path in fs.file_sizes(spark, f"{target}/_ingest_log"):
+        entry = json.loads(fs.read_text(spark, path))
+        fs.write_text(spark, path, json.dumps({k: entry[k] for k in ("folders", "staging")}))
+    assert incremental.ingest_new_folders(spark, root, list("abc"), target) == ["c"]
+    assert incremental.ingested_folders(spark, target) == set("abc")
+    assert spark.read.parquet(target).count() == 3
+
+
 def test_latest_snapshot_published_as_view(spark, tmp_path):
     root = str(tmp_path)
     write_batch(spark, root, "a", [(1, 1, 1706745600000, "A")])
