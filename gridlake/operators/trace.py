@@ -20,19 +20,25 @@ from gridlake.operators.lookups import state_table
 EVENT_KEY = ("queue_id", "finaltimestamp", "status")
 
 
-def dedup_trace(job_trace: DataFrame) -> DataFrame:
+def dedup_trace(job_trace: DataFrame, published: DataFrame | None = None) -> DataFrame:
     """One row per reported event: the copy that arrived first.
 
     The kept copy has the earliest ingest_ts, then the smallest batch name;
     status is returned trimmed and upper-cased, the other columns unchanged.
-    A null finaltimestamp is one value for this purpose.
+    A null finaltimestamp is one value for this purpose. Events that ``published``, a frame of such
+    results, holds already are left out.
     """
     cols = job_trace.columns
     keyed = job_trace.withColumn("status", norm_key("status"))
     order = [F.col("ingest_ts").asc_nulls_last(), F.col("batch").asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in ("site", "host", "exit_code", "message")
     ]
-    return first_per_key(keyed, list(EVENT_KEY), order).select(*cols)
+    if published is None:
+        return first_per_key(keyed, list(EVENT_KEY), order).select(*cols)
+    # A published copy comes before all others, so one pass finds both repeated and known events.
+    held = published.select(*EVENT_KEY, F.lit(True).alias("__published"))
+    rows = keyed.withColumn("__published", F.lit(False)).unionByName(held, allowMissingColumns=True)
+    return first_per_key(rows, list(EVENT_KEY), [F.col("__published").desc(), *order]).where(~F.col("__published")).select(*cols)
 
 
 TRACE_DEDUP_SQL = """

@@ -9,6 +9,9 @@ Columns are matched by name. The table's schema grows with its deliveries: new c
 fields are added, and numbers may become wider. It is stored with each delivery, so that reading
 looks at no file it doesn't need.
 
+A delivery can be stored with the span of its keys. Whoever looks for certain keys then reads only the
+deliveries whose span they fall in.
+
 On request, statistics of the whole table are stored with each delivery. They come from the
 statistics stored before and from figures that the delivery's own write gathers.
 """
@@ -18,7 +21,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -36,7 +39,7 @@ def _path(root: str, number: int) -> str:
 
 
 def _numbers(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(d.removeprefix("delivery=")) for d in fs.list_dirs(spark, root) if d.startswith("delivery="))
+    return sorted(int(d.removeprefix("delivery=")) for d in fs.list_names(spark, root) if d.startswith("delivery="))
 
 
 #: Number types, each of which holds all values of those before it.
@@ -73,7 +76,8 @@ def _commits(spark: SparkSession, root: str) -> dict[int, dict]:
         if text:
             found[n] = json.loads(text)
             if "before" in found[n]:
-                found |= {k: {"name": name} for k, name in found[n]["before"] if k in numbers}
+                there = set(numbers)
+                found |= {k: {"name": name, "span": span[0] if span else None} for k, name, *span in found[n]["before"] if k in there}
                 break
     return dict(sorted(found.items()))
 
@@ -83,11 +87,20 @@ def deliveries(spark: SparkSession, root: str) -> dict[int, str | None]:
     return {n: commit["name"] for n, commit in _commits(spark, root).items()}
 
 
-def append(df: DataFrame, root: str, name: str | None = None, *, partition_by: Sequence[str] = (), collect_stats: bool = False) -> int | None:
+def append(
+    df: DataFrame,
+    root: str,
+    name: str | None = None,
+    *,
+    partition_by: Sequence[str] = (),
+    collect_stats: bool = False,
+    span_of: Column | None = None,
+) -> int | None:
     """Add the rows of ``df`` as the next delivery and return its number.
 
     A ``name`` that was delivered before adds nothing and gives None. With ``collect_stats``, the
-    table's statistics are updated too; that takes every delivery to have the same columns.
+    table's statistics are updated too; that takes every delivery to have the same columns. The smallest
+    and largest value of ``span_of``, a whole number that is never null, are stored for ``read_span``.
     """
     spark = df.sparkSession
     done = _commits(spark, root)
@@ -96,15 +109,19 @@ def append(df: DataFrame, root: str, name: str | None = None, *, partition_by: S
     schema = merged_type(_schema(done), df.schema) if done else df.schema
     number = max(_numbers(spark, root), default=0) + 1
     path = _path(root, number)
-    result = write_table(df, path, partition_by, staged=False, observe=stats_aggregates(df) if collect_stats else ())
+    ends = [F.min(span_of).alias("__low"), F.max(span_of).alias("__high")] if span_of is not None else []
+    observe = [*(stats_aggregates(df) if collect_stats else ()), *ends]
+    result = write_table(df, path, partition_by, staged=False, observe=observe)
+    span = [result.metrics.pop("__low"), result.metrics.pop("__high")] if ends else None
     if collect_stats:
         stats = observed_aggregates(spark, result.metrics, df.schema.fields)
         if done:
             before = spark.read.schema(stats.schema).parquet(fs.join(_path(root, max(done)), _STATS))
             stats = before.union(stats).agg(*[_merged(c).alias(c) for c in stats.columns])
         stats.coalesce(1).write.parquet(fs.join(path, _STATS))
-    before_it = [(n, commit["name"]) for n, commit in done.items()]
-    fs.write_text(spark, fs.join(path, _COMMIT), json.dumps({"name": name, "schema": schema.jsonValue(), "before": before_it}))
+    before_it = [(n, commit["name"], commit.get("span")) for n, commit in done.items()]
+    commit = {"name": name, "span": span, "schema": schema.jsonValue(), "before": before_it}
+    fs.write_text(spark, fs.join(path, _COMMIT), json.dumps(commit))
     return number
 
 
@@ -126,8 +143,27 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     commits = _commits(spark, root)
     if not commits:
         raise FileNotFoundError(f"no complete delivery under {root}")
+    return _read(spark, root, commits, list(commits))
+
+
+def read_span(spark: SparkSession, root: str, low: int, high: int) -> DataFrame | None:
+    """The deliveries that may hold keys from ``low`` to ``high``, whole; None if there are none.
+
+    Deliveries stored without the span of their keys may hold any.
+    """
+    commits = _commits(spark, root)
+
+    def may_hold(span: list[int | None] | None) -> bool:
+        # A delivery without rows has a span without ends.
+        return span is None or (span[0] is not None and span[0] <= high and low <= span[1])
+
+    numbers = [n for n, commit in commits.items() if may_hold(commit.get("span"))]
+    return _read(spark, root, commits, numbers) if numbers else None
+
+
+def _read(spark: SparkSession, root: str, commits: dict[int, dict], numbers: Sequence[int]) -> DataFrame:
     schema = T.StructType([*_schema(commits), T.StructField("delivery", T.IntegerType())])
-    return spark.read.option("basePath", root).schema(schema).parquet(*[_path(root, n) for n in commits])
+    return spark.read.option("basePath", root).schema(schema).parquet(*[_path(root, n) for n in numbers])
 
 
 def table_stats(spark: SparkSession, root: str, columns: DataFrame, after: Sequence[int] = ()) -> DataFrame:

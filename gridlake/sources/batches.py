@@ -38,9 +38,12 @@ def batch_path(root: str, folder: str, pattern: str = "data/*.parquet") -> str:
     return fs.join(root, folder, pattern) if pattern else fs.join(root, folder)
 
 
-def scan_batch(spark: SparkSession, root: str, folder: str, pattern: str = "data/*.parquet") -> DataFrame:
-    """Read one batch folder, inferring its schema from the Parquet footers."""
-    return spark.read.parquet(batch_path(root, folder, pattern))
+def scan_batch(
+    spark: SparkSession, root: str, folder: str, pattern: str = "data/*.parquet", schema: T.StructType | None = None
+) -> DataFrame:
+    """Read one batch folder, inferring its schema from the Parquet footers if none is given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(batch_path(root, folder, pattern))
 
 
 def _has_column(df: DataFrame, name: str) -> bool:

@@ -47,6 +47,38 @@ def test_publishing_reads_only_the_months_of_the_batch(spark, tmp_path):
         events.publish_events(made_up_events(spark, MAY, range(3)), root)
 
 
+def test_publishing_reads_only_deliveries_about_the_same_jobs(spark, tmp_path):
+    root = str(tmp_path / "events")
+    events.publish_events(made_up_events(spark, JUNE, range(10)), root)
+    # The first delivery's files are spoilt for this test; a batch about later jobs must not notice.
+    for name in glob.glob(f"{root}/delivery=1/year=2024/month=6/*.parquet"):
+        with open(name, "wb") as f:
+            f.write(b"not a table")
+        os.unlink(os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc"))
+    events.publish_events(made_up_events(spark, JUNE, range(10, 20)), root)
+    events.publish_events(made_up_events(spark, JUNE, range(15, 25)), root)
+    later = deliveries.read_span(spark, root, 10, 30)
+    assert sorted(r.queue_id for r in later.collect()) == list(range(10, 25))
+    with pytest.raises(Exception, match="parquet"):
+        events.publish_events(made_up_events(spark, JUNE, range(9, 12)), root)
+
+
+def test_events_without_job_or_time_are_published_once(spark, tmp_path):
+    root = str(tmp_path / "events")
+    some = made_up_events(spark, JUNE, range(3))
+    batch = some.unionByName(some.withColumn("queue_id", F.lit(None).cast("long"))).unionByName(some.withColumn("finaltimestamp", F.lit(None).cast("long")))
+    for _ in range(3):
+        events.publish_events(batch, root)
+        assert events.read_events(spark, root).count() == 9
+
+
+def test_names_in_a_folder(spark, tmp_path):
+    assert fs.list_names(spark, str(tmp_path)) == fs.list_names(spark, str(tmp_path / "missing")) == []
+    for name in ("b", "a,b", "delivery=1"):
+        (tmp_path / name).mkdir()
+    assert fs.list_names(spark, str(tmp_path)) == ["a,b", "b", "delivery=1"]
+
+
 def test_unfinished_and_repeated_deliveries_add_nothing(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "t")
     assert deliveries.append(spark.range(3), root, "a") == 1
