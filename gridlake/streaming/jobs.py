@@ -196,14 +196,15 @@ def start_trace_dedup(
     An event's key is kept in state until the watermark (two days behind the
     greatest event time seen) passes its event time; a copy arriving later
     is older than the watermark and dropped, so each event is written once
-    and state stays bounded.
+    and state stays bounded. Spark also drops rows exactly at the watermark, so
+    it trails by a millisecond more: an event just two days behind is kept.
     """
     cols = trace_stream.columns
     rows = trace_stream.where(F.col("finaltimestamp").isNotNull()).withColumns({
         "status": norm_key("status"),
         "event_time": event_time(),
     })
-    unique = rows.withWatermark("event_time", LATENESS).dropDuplicates(
+    unique = rows.withWatermark("event_time", f"{LATENESS} 1 millisecond").dropDuplicates(
         ["queue_id", "finaltimestamp", "status", "event_time"]
     )
     writer = unique.select(*cols).writeStream.format("parquet").option("checkpointLocation", checkpoint)

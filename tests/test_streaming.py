@@ -79,3 +79,13 @@ def test_late_rows_go_to_the_side_table(spark, tmp_path):
         q.awaitTermination()
     assert [r.queue_id for r in spark.read.parquet(main).collect()] == [1]
     assert sorted(r.queue_id for r in spark.read.parquet(side).collect()) == [2, 3]
+
+
+def test_dedup_keeps_events_up_to_two_days_behind(spark, tmp_path):
+    watched, target, ck = (os.path.join(str(tmp_path), n) for n in ("in", "events", "ck"))
+    os.makedirs(watched)
+    late = [(2, BASE, "A", "2024-02-03 00:00:01"), (2, BASE, "A", "2024-02-03 00:00:02"), (3, BASE - 1, "A", "2024-02-03 00:00:01")]
+    for name, rows in (("a", [(1, BASE + 48 * HOUR, "A", "2024-02-03 00:00:00")]), ("b", late), ("c", late[:1])):
+        land(spark, watched, name, trace_rows(spark, rows))
+        jobs.start_trace_dedup(batch_folder_stream(spark, watched, JOB_TRACE_SCHEMA), target, ck).awaitTermination()
+    assert sorted(r.queue_id for r in spark.read.parquet(target).collect()) == [1, 2]
